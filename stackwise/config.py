@@ -64,6 +64,16 @@ DEFAULT_THRESHOLD = 0.5
 VOTE_THRESHOLD = 0.6
 REDUNDANCY_CORRELATION = 0.88
 
+# Level-1 score columns of a run, in registry order: 14 presets x 2 column subsets, then the text models.
+LEVEL1_PRESETS = [
+    "gbt_standard", "gbt_deep_slow", "gbt_shallow_fast", "sub_standard", "sub_feature", "sub_row",
+    "rf_gini", "rf_entropy", "lr_l1", "lr_l2", "kernel_lr", "cat_standard", "cat_deep_slow", "sub_goss",
+]
+LEVEL1_MODELS = [f"{p}_fs{i}" for p in LEVEL1_PRESETS for i in (1, 2)] + ["text_remarks_lr", "text_comments_lr"]
+LEVEL2_MODELS = ["l2_logistic_baseline", "l2_boost_standard"]
+BLEND_MODEL = "l3_blended"
+BLEND_WEIGHTS = {"l2_logistic_baseline": 0.5, "l2_boost_standard": 0.5}
+
 N_FOLDS = 3
 FOLD_SEED = 42
 UNDERSAMPLE_FRACTION = 0.001
