@@ -74,8 +74,7 @@ def running_sums(
     out = joined
     for name, in_name in zip(sums, inputs):
         out = out.withColumn(name, F.sum(in_name).over(within) + F.col(f"_off{in_name}"))
-    drop = ["_bucket", *inputs, *[f"_off{n}" for n in inputs]]
-    return out.drop(*drop)
+    return out.select(*df.columns, *[n for n in sums if n not in df.columns])
 
 
 def seeded_rank(
