@@ -142,3 +142,8 @@ def grid_sql(grid: tuple[float, float, int]) -> str:
         f"(SELECT i::INTEGER AS grid_index, {lo!r}::DOUBLE + i * (({hi!r}::DOUBLE - {lo!r}::DOUBLE) / {n - 1}) AS threshold "
         f"FROM range({n}) t(i))"
     )
+
+
+def unpivot_nulls(source: str, cols: Sequence[str], name: str = '"column"', value: str = "level") -> str:
+    """Long form of ``source`` over ``cols``, NULL values kept."""
+    return f"(SELECT * FROM ({source}) UNPIVOT INCLUDE NULLS ({value} FOR {name} IN ({', '.join(cols)})))"
