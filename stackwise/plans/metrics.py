@@ -426,3 +426,16 @@ METRICS_EXPORT_SQL = (
     f"JOIN (SELECT level, model, avg(-(label::DOUBLE * ln({_CLIPPED}) + (1.0::DOUBLE - label::DOUBLE) * ln(1.0::DOUBLE - {_CLIPPED}))) "
     f"AS log_loss FROM (SELECT * FROM {L1_LONG_SQL} UNION ALL SELECT * FROM {_UPPER_LONG}) GROUP BY ALL) ll USING (level, model)"
 )
+
+
+def model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the ROC curve of every level-1 model's out-of-fold scores (ties count one half)."""
+    return M.roc_auc(level1_long(spark, tables_dir), ["model"]).select("model", "auc")
+
+
+MODEL_AUC_SQL = (
+    "SELECT model, sum(pos * (cum_neg - neg * 0.5)) / (sum(pos)::DOUBLE * sum(neg)) AS auc FROM "
+    "(SELECT *, sum(neg) OVER (PARTITION BY model ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_neg "
+    "FROM (SELECT model, score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg "
+    f"FROM {L1_LONG_SQL} GROUP BY ALL)) GROUP BY model"
+)
