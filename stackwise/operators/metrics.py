@@ -52,6 +52,23 @@ def balanced_accuracy_expr(tp: Column, fn: Column, tn: Column, fp: Column) -> Co
     )
 
 
+def score_counts(long: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Compact a long score table to ``(*group_cols, score, _pos, _neg)``: one row per distinct score.
+
+    Every metric here accepts either form, so a job can scan the scores once, compact
+    them, and compute all of its metrics from the much smaller table.
+    """
+    return long.groupBy(*group_cols, "score").agg(
+        F.sum(_is_pos()).alias("_pos"), F.sum(_is_neg()).alias("_neg")
+    )
+
+
+def _with_counts(long: DataFrame) -> DataFrame:
+    if "_pos" in long.columns:
+        return long
+    return long.withColumn("_pos", _is_pos()).withColumn("_neg", _is_neg())
+
+
 def _is_pos(label: str = "label") -> Column:
     return F.when(F.col(label) == 1, 1).otherwise(0).cast("bigint")
 
@@ -63,14 +80,12 @@ def _is_neg(label: str = "label") -> Column:
 def confusion_at(long: DataFrame, group_cols: Sequence[str], threshold: float = config.DEFAULT_THRESHOLD) -> DataFrame:
     """n_rows, tp, fn, tn, fp and balanced accuracy with predicted 1 when score >= threshold."""
     pred = F.col("score") >= F.lit(threshold)
-    pos = F.col("label") == 1
-    neg = F.col("label") == 0
-    agg = long.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(pred & pos).alias("tp"),
-        F.count_if(~pred & pos).alias("fn"),
-        F.count_if(~pred & neg).alias("tn"),
-        F.count_if(pred & neg).alias("fp"),
+    agg = _with_counts(long).groupBy(*group_cols).agg(
+        F.sum(F.col("_pos") + F.col("_neg")).alias("n_rows"),
+        F.sum(F.when(pred, F.col("_pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(~pred, F.col("_pos")).otherwise(0)).alias("fn"),
+        F.sum(F.when(~pred, F.col("_neg")).otherwise(0)).alias("tn"),
+        F.sum(F.when(pred, F.col("_neg")).otherwise(0)).alias("fp"),
     )
     return agg.withColumn(
         "balanced_accuracy", balanced_accuracy_expr(F.col("tp"), F.col("fn"), F.col("tn"), F.col("fp"))
@@ -85,9 +100,9 @@ def threshold_curve(long: DataFrame, group_cols: Sequence[str], grid: Grid) -> D
     g = list(group_cols)
     _, _, n = grid
     counts = (
-        long.withColumn("_bin", grid_bin(grid, F.col("score")))
+        _with_counts(long).withColumn("_bin", grid_bin(grid, F.col("score")))
         .groupBy(*g, "_bin")
-        .agg(F.sum(_is_pos()).alias("_pos"), F.sum(_is_neg()).alias("_neg"))
+        .agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     )
     totals = counts.groupBy(*g).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     points = totals.select(*g, "_P", "_N", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("grid_index"))
@@ -123,8 +138,8 @@ def best_threshold(curve: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 def average_precision(long: DataFrame, group_cols: Sequence[str], n_buckets: int = 4096) -> DataFrame:
     """Sum over distinct scores, descending, of recall gain times precision; NULL without positives."""
     g = list(group_cols)
-    per_score = long.groupBy(*g, "score").agg(
-        F.sum(_is_pos()).alias("_pos"), F.count(F.lit(1)).alias("_cnt")
+    per_score = _with_counts(long).groupBy(*g, "score").agg(
+        F.sum("_pos").alias("_pos"), F.sum(F.col("_pos") + F.col("_neg")).alias("_cnt")
     )
     run = running_sums(
         per_score,
@@ -144,17 +159,17 @@ def average_precision(long: DataFrame, group_cols: Sequence[str], n_buckets: int
 def log_loss(long: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Unweighted mean of -(y ln p + (1 - y) ln(1 - p)) on clipped scores."""
     p = clip_probability(F.col("score"))
-    y = F.col("label").cast("double")
-    return long.groupBy(*group_cols).agg(
-        F.avg(-(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))).alias("log_loss")
+    loss = -(F.col("_pos") * F.log(p) + F.col("_neg") * F.log(F.lit(1.0) - p))
+    return _with_counts(long).groupBy(*group_cols).agg(
+        (F.sum(loss) / F.sum(F.col("_pos") + F.col("_neg"))).alias("log_loss")
     )
 
 
 def roc_auc(long: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Area under the ROC curve per group (ties count one half), from per-score counts."""
     g = list(group_cols)
-    per_score = long.groupBy(*g, "score").agg(
-        F.sum(_is_pos()).alias("_pos"), F.sum(_is_neg()).alias("_neg")
+    per_score = _with_counts(long).groupBy(*g, "score").agg(
+        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg")
     )
     run = running_sums(
         per_score, g, unit_bucket(F.col("score")), [F.col("score")], {"_cum_neg": F.col("_neg")}

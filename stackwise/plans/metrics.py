@@ -53,6 +53,23 @@ def level3_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _compact(long: DataFrame) -> DataFrame:
+    """One row per (level, model, fold, distinct score) with class counts; every metric reads this."""
+    return M.score_counts(long, ["level", "model", "fold"])
+
+
+def level1_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _compact(level1_long(spark, tables_dir))
+
+
+def level2_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _compact(level2_long(spark, tables_dir))
+
+
+def level3_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _compact(level3_long(spark, tables_dir))
+
+
 # Reference SQL fragments: long score tables, grids and balanced accuracy.
 _L1_COLS = ", ".join(config.LEVEL1_MODELS)
 _L2_COLS = ", ".join(config.LEVEL2_MODELS)
@@ -119,7 +136,7 @@ def _half_sql(long_sql: str, keys: str = "level, model") -> str:
 
 def balanced_accuracy(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Confusion counts and balanced accuracy of each level-1 model at a fixed threshold."""
-    c = M.confusion_at(level1_long(spark, tables_dir), ["model"], threshold)
+    c = M.confusion_at(level1_counts(spark, tables_dir), ["model"], threshold)
     return c.select("model", "n_rows", "tp", "fn", "tn", "fp", "balanced_accuracy")
 
 
@@ -131,7 +148,7 @@ BALANCED_ACCURACY_SQL = (
 
 def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average precision of each level-1 model, tied scores as one step."""
-    return M.average_precision(level1_long(spark, tables_dir), ["model"])
+    return M.average_precision(level1_counts(spark, tables_dir), ["model"])
 
 
 AVERAGE_PRECISION_SQL = f"SELECT model, average_precision FROM {_ap_sql(L1_LONG_SQL, 'model')}"
@@ -139,7 +156,7 @@ AVERAGE_PRECISION_SQL = f"SELECT model, average_precision FROM {_ap_sql(L1_LONG_
 
 def log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log loss of every level-1 and level-2 model on clipped scores."""
-    long = level1_long(spark, tables_dir).unionByName(level2_long(spark, tables_dir))
+    long = level1_counts(spark, tables_dir).unionByName(level2_counts(spark, tables_dir))
     return M.log_loss(long, ["level", "model"]).select(F.col("level").cast("int"), "model", "log_loss")
 
 
@@ -153,8 +170,8 @@ LOG_LOSS_SQL = (
 
 def threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced accuracy at every grid point: 50 points for level 1, 181 for level 2."""
-    c1 = M.threshold_curve(level1_long(spark, tables_dir), ["level", "model"], L1)
-    c2 = M.threshold_curve(level2_long(spark, tables_dir), ["level", "model"], L2)
+    c1 = M.threshold_curve(level1_counts(spark, tables_dir), ["level", "model"], L1)
+    c2 = M.threshold_curve(level2_counts(spark, tables_dir), ["level", "model"], L2)
     cols = [F.col("level").cast("int"), "model", "grid_index", "threshold", "balanced_accuracy"]
     return c1.select(*cols).unionByName(c2.select(*cols))
 
@@ -171,8 +188,8 @@ def _best(long: DataFrame, grid, keys=("level", "model")) -> DataFrame:
 
 def best_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balanced-accuracy-maximising threshold of every level-1, level-2 and blended model."""
-    b1 = _best(level1_long(spark, tables_dir), L1)
-    upper = level2_long(spark, tables_dir).unionByName(level3_long(spark, tables_dir))
+    b1 = _best(level1_counts(spark, tables_dir), L1)
+    upper = level2_counts(spark, tables_dir).unionByName(level3_counts(spark, tables_dir))
     b2 = _best(upper, L2)
     return b1.unionByName(b2).select(F.col("level").cast("int"), "model", "best_threshold", "balanced_accuracy")
 
@@ -188,7 +205,7 @@ def _fold_report_level1(long1: DataFrame) -> DataFrame:
     keys = ["level", "model", "fold"]
     best = _best(long1, L1, keys)
     ap = M.average_precision(long1, keys)
-    n = long1.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    n = long1.groupBy(*keys).agg(F.sum(F.col("_pos") + F.col("_neg")).alias("n_rows"))
     return n.join(best, keys).join(ap, keys)
 
 
@@ -206,8 +223,8 @@ def fold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     average precision (level 1), or balanced accuracy at 0.5 (level 2)."""
     cols = [F.col("level").cast("int"), "model", F.col("fold").cast("int"), "n_rows", "best_threshold",
             "balanced_accuracy", "average_precision"]
-    r1 = _fold_report_level1(level1_long(spark, tables_dir)).select(*cols)
-    r2 = _fold_report_level2(level2_long(spark, tables_dir)).select(*cols)
+    r1 = _fold_report_level1(level1_counts(spark, tables_dir)).select(*cols)
+    r2 = _fold_report_level2(level2_counts(spark, tables_dir)).select(*cols)
     return r1.unionByName(r2)
 
 
@@ -224,8 +241,8 @@ FOLD_REPORT_SQL = (
 
 def cv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model: means of the fold metrics, and the pooled out-of-fold best threshold and metrics."""
-    long1 = level1_long(spark, tables_dir)
-    long2 = level2_long(spark, tables_dir)
+    long1 = level1_counts(spark, tables_dir).cache()
+    long2 = level2_counts(spark, tables_dir).cache()
     keys = ["level", "model"]
     f1 = _fold_report_level1(long1).groupBy(*keys).agg(
         F.avg("balanced_accuracy").alias("mean_fold_balanced_accuracy"),
@@ -275,7 +292,7 @@ def blend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The blend beside each meta-model: balanced accuracy at 0.5 and at its best threshold, and
     average precision. The threshold is scored on the rows that chose it, so the best figure is
     optimistic."""
-    long = level2_long(spark, tables_dir).unionByName(level3_long(spark, tables_dir))
+    long = level2_counts(spark, tables_dir).unionByName(level3_counts(spark, tables_dir))
     keys = ["model"]
     half = M.confusion_at(long, keys, 0.5).select("model", F.col("balanced_accuracy").alias("balanced_accuracy_half"))
     best = _best(long, L2, keys).withColumnRenamed("balanced_accuracy", "balanced_accuracy_best")
@@ -296,7 +313,7 @@ BLEND_REPORT_SQL = (
 
 def leaderboard(spark: SparkSession, tables_dir: str, n: int | None = 20) -> DataFrame:
     """Level-1 models by pooled out-of-fold balanced accuracy at their best threshold, top ``n``."""
-    best = _best(level1_long(spark, tables_dir), L1, ["model"])
+    best = _best(level1_counts(spark, tables_dir), L1, ["model"])
     w = Window.orderBy(F.col("balanced_accuracy").desc(), F.col("model"))
     ranked = best.withColumn("rank", F.row_number().over(w).cast("int"))
     if n is not None:
@@ -316,8 +333,8 @@ LEADERBOARD_SQL = (
 
 def stacking_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best level-2 minus best level-1 balanced accuracy, each rounded to 4 places first."""
-    b1 = _best(level1_long(spark, tables_dir), L1, ["model"])
-    b2 = _best(level2_long(spark, tables_dir), L2, ["model"])
+    b1 = _best(level1_counts(spark, tables_dir), L1, ["model"])
+    b2 = _best(level2_counts(spark, tables_dir), L2, ["model"])
 
     def top(df: DataFrame, prefix: str) -> DataFrame:
         scored = df.withColumn("_s", F.bround("balanced_accuracy", 4))
@@ -374,8 +391,8 @@ PREDICTION_SUMMARY_SQL = (
 def metric_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled out-of-fold metrics per level and model."""
     keys = ["level", "model"]
-    long1 = level1_long(spark, tables_dir)
-    upper = level2_long(spark, tables_dir).unionByName(level3_long(spark, tables_dir))
+    long1 = level1_counts(spark, tables_dir).cache()
+    upper = level2_counts(spark, tables_dir).unionByName(level3_counts(spark, tables_dir)).cache()
     parts = []
     for long, grid, with_half in ((long1, L1, False), (upper, L2, True)):
         best = _best(long, grid, keys).withColumnRenamed("balanced_accuracy", "balanced_accuracy_best")
@@ -430,7 +447,7 @@ METRICS_EXPORT_SQL = (
 
 def model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area under the ROC curve of every level-1 model's out-of-fold scores (ties count one half)."""
-    return M.roc_auc(level1_long(spark, tables_dir), ["model"]).select("model", "auc")
+    return M.roc_auc(level1_counts(spark, tables_dir), ["model"]).select("model", "auc")
 
 
 MODEL_AUC_SQL = (
