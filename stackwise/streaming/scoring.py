@@ -2,7 +2,8 @@
 
 The stream drops repeated record numbers with the state store (``dropDuplicates`` on
 INDEX_NR, no watermark, so a late report is never dropped for being late), then each
-micro-batch is scored with the saved run and appended to the output table. A batch
+micro-batch is staged as a plain table (cutting the streaming lineage), scored with the saved run
+and appended to the output table. A batch
 writes into its own ``batch_id=<n>`` folder and is skipped when that folder is already
 complete, so a restart from the checkpoint replays an unfinished batch without
 emitting any record twice.
@@ -47,7 +48,9 @@ def start_scoring_stream(
         target = os.path.join(output_dir, f"batch_id={batch_id}")
         if _batch_done(target):
             return
-        scored = score_reports(spark, run_dir, batch)
+        staged = os.path.join(output_dir + "_arrived", f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(staged)
+        scored = score_reports(spark, run_dir, spark.read.parquet(staged))
         scored.write.mode("overwrite").parquet(target)
 
     writer = stream.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint_dir)
