@@ -456,3 +456,30 @@ MODEL_AUC_SQL = (
     "FROM (SELECT model, score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS neg "
     f"FROM {L1_LONG_SQL} GROUP BY ALL)) GROUP BY model"
 )
+
+
+def run_reports(long: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
+    """Per-fold and pooled reports of a run's out-of-fold scores ``(model, fold, label, score)``.
+
+    Level 1 uses the 50-point grid, higher levels the 181-point grid; each report gives
+    the best threshold, balanced accuracy there, balanced accuracy at 0.5, average
+    precision and log loss.
+    """
+    grid = L1 if level == 1 else L2
+    counts = M.score_counts(long.withColumn("level", F.lit(level)), ["level", "model", "fold"]).cache()
+    out = []
+    for keys in (["level", "model", "fold"], ["level", "model"]):
+        best = _best(counts, grid, keys).withColumnRenamed("balanced_accuracy", "balanced_accuracy_best")
+        half = M.confusion_at(counts, keys, 0.5).select(*keys, "n_rows", F.col("balanced_accuracy").alias("balanced_accuracy_half"))
+        out.append(half.join(best, keys).join(M.average_precision(counts, keys), keys).join(M.log_loss(counts, keys), keys))
+    return out[0], out[1]
+
+
+def write_run_reports(long: DataFrame, level: int, out_dir: str) -> None:
+    """Write ``fold_report.json`` and ``pooled_report.json`` of one level into ``out_dir``."""
+    per_fold, pooled = run_reports(long, level)
+    os.makedirs(out_dir, exist_ok=True)
+    for name, table in (("fold_report", per_fold), ("pooled_report", pooled)):
+        rows = [r.asDict() for r in table.orderBy(*[c for c in ("model", "fold") if c in table.columns]).collect()]
+        with open(os.path.join(out_dir, f"{name}.json"), "w") as fh:
+            json.dump(rows, fh, indent=1, sort_keys=True)
