@@ -15,16 +15,19 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, saved runs and exports.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every
-    executor can reach. Only when the setting is absent (a local session) is a new
-    local folder made and registered.
+    executor can reach. A local session without that setting gets a new local folder,
+    which serves as long as its context; a cluster session without it is an error.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if not configured:
+        if sc.getCheckpointDir() is not None:
+            return os.path.dirname(sc.getCheckpointDir())
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {WORK_DIR_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="stackwise-")
-        spark.conf.set(WORK_DIR_CONF, configured)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(configured, "checkpoints"))
+        sc.setCheckpointDir(configured)
     return configured
 
 
