@@ -12,6 +12,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -38,12 +39,15 @@ def _anchor_keys(passage: int) -> Column:
 
 
 def _window_columns(passage: int) -> Column:
-    """Hashes and positions of the windows around the anchors listed in ``keys``."""
+    """Hashes and positions of the windows around the anchors listed in ``keys``; null without keys."""
 
     @F.arrow_udf(StructType().add("hash", _LONGS).add("start", _LONGS))
     def windows(texts: pa.Array, keys: pa.Array) -> pa.Array:
         hashes, starts, row = [], [], 0
-        for piece in text_pieces(texts):
+        listed = keys.is_valid()
+        place = pc.if_else(listed, pc.subtract(pc.cumulative_sum(listed.cast(pa.int64())), 1), None)
+        keys = keys.filter(listed)
+        for piece in text_pieces(texts.filter(listed)):
             words = piece.hashes()
             at, names, reach = anchors(piece, words, passage)
             grams = gram_hashes(words, passage)
@@ -57,7 +61,8 @@ def _window_columns(passage: int) -> Column:
                 hashes.append(grams[near].view(np.int64))
                 starts.append(near - piece.first[k])
         kind = pa.list_(pa.int64())
-        return pa.StructArray.from_arrays([pa.array(hashes, kind), pa.array(starts, kind)], names=["hash", "start"])
+        found = [pa.array(rows, kind).take(place) for rows in (hashes, starts)]
+        return pa.StructArray.from_arrays(found, names=["hash", "start"])
 
     return windows("text", "keys")
 
@@ -117,7 +122,8 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE_WORDS, digest: b
         .select("doc_id", "key").join(copies, "doc_id", "left_anti")
         .groupBy("doc_id").agg(F.collect_set("key").alias("keys")).checkpoint()
     )
-    windows = docs.join(shared, "doc_id").select("doc_id", _window_columns(passage).alias("w")).select(
+    # A left join like the one below, so that Spark moves the texts once for both.
+    windows = docs.join(shared, "doc_id", "left").select("doc_id", _window_columns(passage).alias("w")).select(
         "doc_id", F.explode(F.arrays_zip("w.hash", "w.start")).alias("w")
     ).select("doc_id", "w.hash", "w.start")
     repeated = windows.withColumn("lo", F.min("doc_id").over(Window.partitionBy("hash"))).where("lo < doc_id")
