@@ -117,10 +117,14 @@ def link_documents(documents: DataFrame, shingle_words: int = 3, similarity: flo
     work_dir(documents.sparkSession)
     rows = documents.select("doc_id", _signature(shingle_words, similarity).alias("s")).select("doc_id", "s.*").checkpoint()
     same = ["n", "a", "b"]
-    sets = rows.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("names").alias("names")).checkpoint()
-    named = sets.select("id", F.explode("names").alias("name"))
-    met = named.groupBy("name").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("name")
-    candidates = named.join(met, "name").select("id").distinct().checkpoint()
+    sets = rows.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id")).checkpoint()
+    # Two different sets meet at a name if the low halves of their own names differ.
+    tag = F.col("a").bitwiseAND(F.lit(0xFFFFFFFF))
+    by_name = Window.partitionBy("name")
+    met = rows.select(F.col("doc_id").alias("id"), tag.alias("tag"), F.explode("names").alias("name")).withColumns(
+        {"lo": F.min("tag").over(by_name), "hi": F.max("tag").over(by_name)}
+    ).where("lo < hi").select("id").distinct()
+    candidates = met.join(sets.select("id"), "id").checkpoint()
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(candidates, "id").dropDuplicates(["id"])
     chosen = texts.select("id", _shingles(shingle_words).alias("shingles")).withColumn("n", F.size("shingles").cast("bigint")).checkpoint()
     parts = connected_components(_links(chosen, similarity)).withColumnRenamed("node", "id")
