@@ -7,7 +7,7 @@ prefix form a group, and groups that share a prefix shingle are paired, filtered
 their sizes and unique shingles still allow, and expanded for exact verification.
 
 The result is what the links connect, so a pair that is connected already need not be
-verified: each shingle's documents are first compared with its most typical one only, and
+verified: each document is first compared with the most typical one it shares a shingle with, and
 just the pairs that still lie in different components follow.
 """
 
@@ -45,18 +45,24 @@ def _shingles(shingle_words: int) -> Column:
 
 
 def _may_link(similarity: float) -> Column:
-    """Whether sizes and unique shingles of rows a and b leave room for a link.
+    """Whether what is known of rows a and b leaves room for a link.
 
-    Shingles found in one document only are missing from its partner, and both sides'
-    surplus differs by the difference in size.
+    A shingle that one set alone has is missing from its partner. So is one of its prefix that
+    the partner's prefix lacks, if it comes before that prefix's end; this holds for the whole
+    prefix that ends first. Both sides' surplus differs by the difference in size.
     """
     n, m = F.col("a.n"), F.col("b.n")
-    surplus = F.greatest(F.col("a.unique"), F.col("b.unique") + n - m)
+    common = F.size(F.array_intersect("a.prefix", "b.prefix"))
+    lacking = lambda own, other: F.col(f"{own}.unique") + F.when(
+        F.col(f"{own}.last") <= F.col(f"{other}.last"), F.size(f"{own}.prefix") - common
+    ).otherwise(0)
+    surplus = F.greatest(lacking("a", "b"), lacking("b", "a") + n - m)
     return (2 * surplus - (n - m)) * (1 + similarity) <= (1 - similarity) * (n + m) + 1e-6
 
 
 def _prefixed(sets: DataFrame, similarity: float) -> DataFrame:
-    """(id, n, unique, prefix): how many shingles no other set has, and the rarest shared ones.
+    """(id, n, unique, prefix, last): how many shingles no other set has, the rarest shared ones,
+    and the place of the last of them in the order.
 
     Two similar sets have a shingle of their prefixes in common, so a set whose prefix is
     filled by unique shingles has no partner and is left out.
@@ -66,8 +72,9 @@ def _prefixed(sets: DataFrame, similarity: float) -> DataFrame:
     rows = shared.groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("shared"))
     unique = F.col("n") - F.size("shared")
     length = F.col("n") - F.ceil(similarity * F.col("n") - 1e-6) + 1 - unique
-    return rows.where(length > 0).select(
-        "id", "n", unique.alias("unique"), F.slice("shared.shingle", F.lit(1), length.cast("int")).alias("prefix")
+    prefix = F.slice("shared", F.lit(1), length.cast("int"))
+    return rows.where(length > 0).select("id", "n", unique.alias("unique"), prefix.alias("prefix")).withColumns(
+        {"prefix": F.col("prefix.shingle"), "last": F.element_at("prefix", -1)}
     )
 
 
@@ -88,14 +95,18 @@ def _links(sets: DataFrame, similarity: float) -> DataFrame:
     ).select("group", "first.*", "prefix").checkpoint()
     entries = groups.select("group", "id", "n", "unique", F.explode("prefix").alias("shingle"))
     typical = entries.groupBy("shingle").agg(F.min(F.struct("unique", "id", "n")).alias("t")).select("shingle", "t.*").checkpoint()
-    near = entries.alias("a").join(typical.alias("b"), "shingle").where("a.id <> b.id").where(_may_link(similarity))
-    own = rows.alias("a").join(groups.alias("b"), "group").where("a.id <> b.id")
-    ends = [F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")]
+    near = entries.alias("a").join(typical.alias("b"), "shingle").where("a.id <> b.id").groupBy("a.id").agg(
+        F.min(F.struct("b.unique", "b.id")).alias("t")
+    ).select(F.col("id").alias("x"), F.col("t.id").alias("y"))
+    own = rows.alias("a").join(groups.alias("b"), "group").where("a.id <> b.id").select(
+        F.col("a.id").alias("x"), F.col("b.id").alias("y")
+    )
+    ends = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
     first = _verified(near.select(*ends).unionByName(own.select(*ends)).distinct(), sets, similarity).checkpoint()
 
     parts = connected_components(first).withColumnRenamed("node", "id")
     placed = rows.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_entries = placed.select("id", "n", "unique", "component", "prefix", F.explode("prefix").alias("shingle")).checkpoint()
+    open_entries = placed.select("id", "n", "unique", "component", "prefix", "last", F.explode("prefix").alias("shingle")).checkpoint()
     mixed = open_entries.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     left = open_entries.join(mixed.select("shingle"), "shingle").checkpoint()
     pairs = (
