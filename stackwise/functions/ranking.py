@@ -45,8 +45,8 @@ def running_sums(
     """Add inclusive running sums of ``sums`` within ``group_cols``.
 
     Rows are ordered by ``order``; ``bucket`` must be non-decreasing along that order
-    (non-increasing when ``descending``). ``group_cols`` must have few distinct values,
-    because the bucket-total table (groups x buckets rows) is broadcast.
+    (non-increasing when ``descending``). Spark picks the join with the bucket
+    totals (groups x buckets rows) by their size.
     """
     group_cols = list(group_cols)
     inputs = {f"_in_{name}": expr for name, expr in sums.items()}
@@ -66,7 +66,7 @@ def running_sums(
         "_bucket",
         *[F.coalesce(F.sum(f"_tot{name}").over(before), F.lit(0)).alias(f"_off{name}") for name in inputs],
     )
-    joined = base.join(F.broadcast(offsets), on=[*group_cols, "_bucket"])
+    joined = base.join(offsets, on=[*group_cols, "_bucket"])
     within = (
         Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

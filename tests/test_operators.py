@@ -15,6 +15,7 @@ from stackwise.operators import encoding as E
 from stackwise.operators import metrics as M
 from stackwise.operators import sampling as S
 from stackwise.operators import text as T
+from stackwise.plans import features
 
 
 def test_time_of_day_bucket(spark):
@@ -243,3 +244,15 @@ def test_tfidf_rows_have_unit_norm(spark):
     assert all(math.isclose(r.n, 1.0) for r in norms)
     vectors = T.tfidf_vectors(w, "INDEX_NR", 50, docs)
     assert vectors.count() == 21
+
+
+def test_constant_column_has_no_correlation(spark):
+    wide = spark.createDataFrame([(0.1, 0.5), (0.4, 0.5), (0.9, 0.5)], "a double, b double")
+    got = {(r.model_a, r.model_b): r.abs_corr for r in D.correlation_pairs(wide, ["a", "b"]).collect()}
+    assert got == {("a", "a"): pytest.approx(1.0), ("a", "b"): None, ("b", "a"): None, ("b", "b"): None}
+
+
+def test_filled_columns_have_unit_deviation(spark, sf_tiny):
+    matrix, numeric = features.standardized_matrix(spark, sf_tiny)
+    spread = matrix.agg(*[F.stddev_pop(c).alias(c) for c in numeric]).first()
+    assert all(abs(v - 1) < 1e-6 or v == 0 for v in spread)
