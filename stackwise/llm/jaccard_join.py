@@ -22,20 +22,36 @@ from stackwise.llm.components import connected_components
 from stackwise.llm.word_sets import prefix_names, set_names, shingle_sets
 from stackwise.session import work_dir
 
-_SIGNATURE = StructType().add("n", LongType()).add("a", LongType()).add("b", LongType()).add("names", ArrayType(LongType()))
+_SIGNATURE = StructType().add("n", LongType()).add("a", LongType()).add("b", LongType())
+_MEETING = StructType().add("tag", LongType()).add("names", ArrayType(LongType()))
 
 
-def _signature(shingle_words: int, similarity: float) -> Column:
+def _struct(rows: list[tuple], kind: StructType, types: list[pa.DataType]) -> pa.Array:
+    columns = list(zip(*rows)) or [[]] * len(types)
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=kind.names)
+
+
+def _signature(shingle_words: int) -> Column:
+    """The size of a text's set and its two names."""
+
     @F.arrow_udf(_SIGNATURE)
     def signature(texts: pa.Array) -> pa.Array:
-        rows = [(len(s), *set_names(s), prefix_names(s, similarity)) for s in shingle_sets(texts, shingle_words)]
-        kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())]
-        columns = list(zip(*rows)) or [[]] * 4
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=_SIGNATURE.names)
+        return _struct([(len(s), *set_names(s)) for s in shingle_sets(texts, shingle_words)], _SIGNATURE, [pa.int64()] * 3)
 
     return signature("text")
 
 
+def _meeting(shingle_words: int, similarity: float) -> Column:
+    """A short tag of a text's set and the names of its prefixes."""
+
+    @F.arrow_udf(_MEETING)
+    def meeting(texts: pa.Array) -> pa.Array:
+        rows = [(set_names(s)[0] & 0xFFFFFFFF, prefix_names(s, similarity)) for s in shingle_sets(texts, shingle_words)]
+        return _struct(rows, _MEETING, [pa.int64(), pa.list_(pa.int64())])
+
+    return meeting("text")
+
+
 def _shingles(shingle_words: int) -> Column:
     @F.arrow_udf(ArrayType(LongType()))
     def shingles(texts: pa.Array) -> pa.Array:
@@ -126,13 +142,14 @@ def link_documents(documents: DataFrame, shingle_words: int = 3, similarity: flo
     shingles and no links. Repeated rows are each returned; other columns are ignored.
     """
     work_dir(documents.sparkSession)
-    rows = documents.select("doc_id", _signature(shingle_words, similarity).alias("s")).select("doc_id", "s.*").checkpoint()
+    rows = documents.select("doc_id", _signature(shingle_words).alias("s")).select("doc_id", "s.*").checkpoint()
     same = ["n", "a", "b"]
     sets = rows.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id")).checkpoint()
-    # Two different sets meet at a name if the low halves of their own names differ.
-    tag = F.col("a").bitwiseAND(F.lit(0xFFFFFFFF))
+    # Two different sets meet at a name if their tags differ. The names are not written out
+    # with the rows above: making them takes less than keeping them.
+    named = documents.select(F.col("doc_id").alias("id"), _meeting(shingle_words, similarity).alias("m"))
     by_name = Window.partitionBy("name")
-    met = rows.select(F.col("doc_id").alias("id"), tag.alias("tag"), F.explode("names").alias("name")).withColumns(
+    met = named.select("id", "m.tag", F.explode("m.names").alias("name")).withColumns(
         {"lo": F.min("tag").over(by_name), "hi": F.max("tag").over(by_name)}
     ).where("lo < hi").select("id").distinct()
     candidates = met.join(sets.select("id"), "id").checkpoint()
