@@ -11,6 +11,7 @@ import pyarrow as pa
 
 from stackwise.llm.words import LOWER_ASCII, gram_hashes, mix, text_pieces
 
+_SMALL_SET = 100
 _OTHER = np.uint64(0xA0761D6478BD642F)
 
 
@@ -50,6 +51,10 @@ def prefix_names(shingles: np.ndarray, similarity: float) -> np.ndarray:
     into k + 1 ranges and let the global order begin with each range in turn: under one of
     these orders the two sets have the same prefix, namely all of their shingles in that
     range. Sets whose partners may lie in the next size class are named for both classes.
+
+    A range without shingles tells little, and most sets have one. It is named for small sets
+    only: in larger ones so many ranges agree that all of them being empty has a chance far
+    below that of two hashes being equal.
     """
     n = len(shingles)
     if not n:
@@ -70,5 +75,6 @@ def prefix_names(shingles: np.ndarray, similarity: float) -> np.ndarray:
         at = np.searchsorted(shingles, edges)
         at[-1] = n
         place = np.arange(ranges, dtype=np.uint64) + np.uint64(c << 32)
-        names.append(mix(total[at[1:]] - total[at[:-1]] + mix(place + np.uint64(1))))
+        own = mix(total[at[1:]] - total[at[:-1]] + mix(place + np.uint64(1)))
+        names.append(own if n < _SMALL_SET else own[at[1:] > at[:-1]])
     return np.concatenate(names).view(np.int64) if names else np.zeros(0, dtype=np.int64)
