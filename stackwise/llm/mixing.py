@@ -29,7 +29,7 @@ TERMS = 600
 STEPS = 20
 #: Share of what the scarcest domain allows that the default target takes, so that
 #: mixed memberships leave the rates room to move.
-HEADROOM = 0.95
+HEADROOM = 0.98
 #: Largest miss of a domain's target, as a share of all target tokens, that ends the steps.
 TOLERANCE = 1e-4
 _SYMBOLS = np.array([b for b in range(33, 127) if not chr(b).isalnum()])
