@@ -171,13 +171,10 @@ def extract_text(page: str | None, wrapper: str | None) -> str:
 def host_wrappers(pages: DataFrame, aligned_pages: int = ALIGNED_PAGES) -> DataFrame:
     """(host, wrapper) for every host, from at most ``aligned_pages`` of its pages."""
     draw = F.xxhash64("page_id", "url")
-    hosts = pages.where("html is not null").select(host_column(F.col("url")).alias("host"), "page_id", draw.alias("draw"))
-    chosen = (
-        hosts.groupBy("host", F.pmod("draw", F.lit(aligned_pages)).alias("lot"))
-        .agg(F.min(F.struct("draw", "page_id")).alias("first"))
-        .select("host", F.col("first.page_id").alias("page_id"), F.col("first.draw").alias("draw"))
+    lots = pages.where("html is not null").select(
+        host_column(F.col("url")).alias("host"), F.pmod(draw, F.lit(aligned_pages)).alias("lot"), draw.alias("draw"), "html"
     )
-    drawn = pages.select("page_id", "html", draw.alias("draw")).join(chosen, ["page_id", "draw"])
+    drawn = lots.groupBy("host", "lot").agg(F.min_by("html", "draw").alias("html"))
     induce = F.udf(induce_wrapper, StringType())
     return drawn.groupBy("host").agg(F.slice(F.sort_array(F.collect_set("html")), 1, aligned_pages).alias("pages")).select(
         "host", induce("pages").alias("wrapper")
