@@ -48,7 +48,7 @@ def round_margins(model, data: DataFrame) -> tuple[DataFrame, list[str]]:
     return out.drop(*[f"_tree{t}" for t in range(1, len(names) + 1)]), names
 
 
-def early_stopping_curve(spark: SparkSession, tables_dir: str, profile: ML.Profile = ML.QUICK,
+def early_stopping_curve(spark: SparkSession, tables_dir: str, profile: ML.Profile = ML.FULL,
                          refit: bool = True) -> DataFrame:
     """Per booster, fold and round: average precision on the fit rows' train part and on a
     stratified stopping part, the best round, and rounds up to best + patience."""
@@ -102,7 +102,7 @@ def _inner_cv_folds(rows: DataFrame, k: int, n: int = 3) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, tables_dir: str, grids: dict[str, dict[str, list]] | None = None,
-                profile: ML.Profile = ML.QUICK, n_inner: int = 3) -> DataFrame:
+                profile: ML.Profile = ML.FULL, n_inner: int = 3) -> DataFrame:
     """Inner stratified cross-validation of every candidate on each outer fold's fit rows;
     the best mean average precision (first on ties) is chosen and refitted on all fit rows."""
     grids = DEFAULT_GRIDS if grids is None else grids
