@@ -23,7 +23,7 @@ from stackwise.llm.word_sets import prefix_names, set_names, shingle_sets
 from stackwise.session import work_dir
 
 _SIGNATURE = StructType().add("n", LongType()).add("a", LongType()).add("b", LongType())
-_MEETING = StructType().add("tag", LongType()).add("names", ArrayType(LongType()))
+_MEETING = StructType().add("tag", LongType()).add("names", ArrayType(LongType())).add("needed", LongType())
 
 
 def _struct(rows: list[tuple], kind: StructType, types: list[pa.DataType]) -> pa.Array:
@@ -42,12 +42,12 @@ def _signature(shingle_words: int) -> Column:
 
 
 def _meeting(shingle_words: int, similarity: float) -> Column:
-    """A short tag of a text's set and the names of its prefixes."""
+    """A short tag of a text's set, the names of its prefixes, and how many of them a partner shares."""
 
     @F.arrow_udf(_MEETING)
     def meeting(texts: pa.Array) -> pa.Array:
-        rows = [(set_names(s)[0] & 0xFFFFFFFF, prefix_names(s, similarity)) for s in shingle_sets(texts, shingle_words)]
-        return _struct(rows, _MEETING, [pa.int64(), pa.list_(pa.int64())])
+        rows = [(set_names(s)[0] & 0xFFFFFFFF, *prefix_names(s, similarity)) for s in shingle_sets(texts, shingle_words)]
+        return _struct(rows, _MEETING, [pa.int64(), pa.list_(pa.int64()), pa.int64()])
 
     return meeting("text")
 
@@ -149,9 +149,9 @@ def link_documents(documents: DataFrame, shingle_words: int = 3, similarity: flo
     # with the rows above: making them takes less than keeping them.
     named = documents.select(F.col("doc_id").alias("id"), _meeting(shingle_words, similarity).alias("m"))
     by_name = Window.partitionBy("name")
-    met = named.select("id", "m.tag", F.explode("m.names").alias("name")).withColumns(
+    met = named.select("id", "m.tag", "m.needed", F.explode("m.names").alias("name")).withColumns(
         {"lo": F.min("tag").over(by_name), "hi": F.max("tag").over(by_name)}
-    ).where("lo < hi").select("id").distinct()
+    ).where("lo < hi").groupBy("id", "needed").count().where("count >= needed").select("id").distinct()
     candidates = met.join(sets.select("id"), "id").checkpoint()
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(candidates, "id").dropDuplicates(["id"])
     chosen = texts.select("id", _shingles(shingle_words).alias("shingles")).withColumn("n", F.size("shingles").cast("bigint")).checkpoint()

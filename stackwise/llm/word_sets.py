@@ -44,8 +44,18 @@ def _bound(index: int, similarity: float) -> int:
     return max(below + 1, math.ceil(1.17 * below / similarity))
 
 
-def prefix_names(shingles: np.ndarray, similarity: float) -> np.ndarray:
-    """Names of the prefixes under which a set meets every set at least this similar.
+def _sure_agreements(ranges: int) -> int:
+    """How many named ranges agree at the least between similar sets.
+
+    At most ``ranges - 1`` differences fall into ranges by chance and leave about a third of
+    them alone, empty ones not counted. The number asked for lies nine standard deviations lower.
+    """
+    return max(1, int(0.32 * ranges - 2.7 * math.sqrt(ranges)))
+
+
+def prefix_names(shingles: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
+    """Names of the prefixes under which a set meets every set at least this similar, and how
+    many of them any such set shares.
 
     Similar sets differ in at most k shingles, k following from their sizes. Cut the hashes
     into k + 1 ranges and let the global order begin with each range in turn: under one of
@@ -58,11 +68,11 @@ def prefix_names(shingles: np.ndarray, similarity: float) -> np.ndarray:
     """
     n = len(shingles)
     if not n:
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int64), 1
     index = 0
     while _bound(index + 1, similarity) <= n:
         index += 1
-    names = []
+    names, needed = [], []
     for c in (index, index + 1):
         if c > index and n < similarity * _bound(c, similarity):
             break
@@ -77,4 +87,5 @@ def prefix_names(shingles: np.ndarray, similarity: float) -> np.ndarray:
         place = np.arange(ranges, dtype=np.uint64) + np.uint64(c << 32)
         own = mix(total[at[1:]] - total[at[:-1]] + mix(place + np.uint64(1)))
         names.append(own if n < _SMALL_SET else own[at[1:] > at[:-1]])
-    return np.concatenate(names).view(np.int64) if names else np.zeros(0, dtype=np.int64)
+        needed.append(_sure_agreements(ranges))
+    return (np.concatenate(names).view(np.int64), min(needed)) if names else (np.zeros(0, dtype=np.int64), 1)
