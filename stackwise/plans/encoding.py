@@ -32,8 +32,9 @@ def _fold_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the shrunk label-mean encoder on the labelled reports; encode every holdout record."""
-    fit = labelled_reports(spark, tables_dir).select(ID, F.col(config.LABEL_COL).alias("label"))
-    fit = fit.join(_raw_levels(spark, tables_dir, "strike_reports"), ID)
+    raw = C.normalize_columns(read_table(spark, tables_dir, "strike_reports"))
+    labelled = raw.select(ID, *TE, C.parse_label(config.LABEL_COL).alias("label")).where("label is not null")
+    fit = C.distinct_records(labelled)
     stats, g = E.fit_target_encoder(fit, TE)
     holdout = E.long_levels(_raw_levels(spark, tables_dir, "strike_holdout"), TE, [ID])
     return E.apply_target_encoder(holdout, stats, g).select(ID, "column", "encoded")
@@ -101,8 +102,7 @@ def encoded_column_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     A NULL value scores the fit rows' mean label.
     """
     enc = E.encode_out_of_fold(_fold_records(spark, tables_dir), TE)
-    folds = read_table(spark, tables_dir, "base_scores").select(ID, "label")
-    long = enc.join(folds, ID).select(
+    long = enc.select(
         F.col("column").alias("model"), "label", F.coalesce(F.col("encoded"), F.col("g")).alias("score")
     )
     best = M.best_threshold(M.threshold_curve(long, ["model"], config.LEVEL1_GRID), ["model"])
@@ -160,7 +160,8 @@ def _normalized_categoricals(df: DataFrame, train_schema=None) -> DataFrame:
 
 
 def training_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    long = _normalized_categoricals(cleaned_reports(spark, tables_dir))
+    cleaned = C.clean_table(read_table(spark, tables_dir, "strike_reports"), dedupe=False)
+    long = _normalized_categoricals(cleaned)
     return E.category_vocabulary(long.select("column", F.col("value").alias("level")))
 
 
