@@ -165,8 +165,12 @@ def link_documents(documents: DataFrame, shingle_words: int = 3, similarity: flo
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents, with all their columns, without near copies: one row of each group stays.
 
-    The one with the smallest doc_id stays. Texts without words are no copies of each other.
+    The one with the smallest doc_id stays, and of rows that repeat a doc_id and its text one.
+    Texts without words are no copies of each other if their doc_ids differ.
     """
     linked = link_documents(documents, shingle_words, similarity)
-    copies = linked.where("component_id <> doc_id").select("doc_id").distinct().checkpoint()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    ids = linked.groupBy("doc_id").agg(F.max(F.col("component_id") != F.col("doc_id")).alias("copy"), F.count("*").alias("rows"))
+    marked = ids.where("copy or rows > 1").checkpoint()
+    single = documents.join(marked, "doc_id", "left_anti").select(*documents.columns)
+    repeated = documents.join(marked.where("not copy"), "doc_id", "left_semi").select(*documents.columns)
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
