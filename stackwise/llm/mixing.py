@@ -24,11 +24,13 @@ from stackwise.session import work_dir
 
 #: At most about this many labelled documents are used to fit the classifier.
 FIT_TEXTS = 4000
+#: Of each domain at least about this many, or all it has, so that rare domains are learnt too.
+DOMAIN_TEXTS = 200
 #: Words whose presence the classifier looks at.
 TERMS = 600
 STEPS = 20
-#: Share of what the scarcest domain allows that the default target takes, so that
-#: mixed memberships leave the rates room to move.
+#: Share of a domain's tokens that the target takes at most, so that mixed memberships
+#: leave the rates room to move.
 HEADROOM = 0.98
 #: Largest miss of a domain's target, as a share of all target tokens, that ends the steps.
 TOLERANCE = 1e-4
@@ -99,8 +101,10 @@ class DomainModel:
 def fit_domain_model(labelled: DataFrame, fit_texts: int = FIT_TEXTS, terms: int = TERMS) -> DomainModel | None:
     """Fit on rows (doc_id, text, domain); null texts or domains teach nothing.
 
-    About ``fit_texts`` rows are drawn by a hash of ``doc_id``. The terms are the words whose
-    presence depends most on the domain (chi-squared). Without rows there is no model.
+    About ``fit_texts`` rows are drawn by a hash of ``doc_id``, and more of a domain that
+    would have fewer than ``DOMAIN_TEXTS``; the offsets make up for what it has too many. The
+    terms are the words whose presence depends most on the domain (chi-squared). Without rows
+    there is no model.
     """
     usable = labelled.where("text is not null and domain is not null")
     sizes = {r.domain: r["count"] for r in usable.groupBy("domain").count().collect()}
@@ -108,8 +112,17 @@ def fit_domain_model(labelled: DataFrame, fit_texts: int = FIT_TEXTS, terms: int
         return None
     domains = sorted(sizes)
     share = min(1.0, fit_texts / sum(sizes.values()))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20))
-    drawn = usable.where(draw).select("text", F.array_position(F.lit(domains), F.col("domain")).alias("domain")).persist()
+    own_share = np.array([max(share, min(1.0, DOMAIN_TEXTS / sizes[d])) for d in domains])
+    number = F.array_position(F.lit(domains), F.col("domain"))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    by_domain = lot < F.element_at(F.lit([float(x) * (1 << 20) for x in own_share]), number.cast("int"))
+    # A condition on the id alone is met before texts are joined to their labels.
+    by_id = lot < F.lit(share * (1 << 20))
+    rare = [d for d, own in zip(domains, own_share) if own > share]
+    if rare:
+        more = usable.where(F.col("domain").isin(rare) & by_domain).select("doc_id").distinct().collect()
+        by_id = by_id | F.col("doc_id").isin([r.doc_id for r in more])
+    drawn = usable.where(by_id).where(by_domain).select("text", number.alias("domain")).persist()
     try:
         rows = {r.domain - 1: r["count"] for r in drawn.groupBy("domain").count().collect()}
         total = max(1, sum(rows.values()))
@@ -137,6 +150,7 @@ def fit_domain_model(labelled: DataFrame, fit_texts: int = FIT_TEXTS, terms: int
             drawn.select(array_to_vector(features("text")).alias("features"), (F.col("domain") - 1).cast("double").alias("label"))
         )
         weights, offsets = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+        offsets = offsets + np.log(share / own_share)[: len(offsets)]
         missing = len(domains) - len(offsets)
         return DomainModel(domains, chosen, np.pad(weights, ((0, missing), (0, 0))), np.pad(offsets, (0, missing), constant_values=-50.0))
     finally:
@@ -152,11 +166,27 @@ def _rate(steps: list[list[float]], highest: float) -> Column:
     return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(min(1.0, highest)), move)
 
 
+def _default_total(have: np.ndarray, shares: np.ndarray) -> float:
+    """The size of mixture at which what the domains have differs least from their shares of it.
+
+    This is the median, weighted by share, of the sizes that each domain could fill. A rare
+    domain with a small share thus has no say in how much of the others is taken.
+    """
+    asked = np.flatnonzero((shares > 0) & (have > 0))
+    if not len(asked):
+        return 0.0
+    sizes = have[asked] / shares[asked]
+    order = np.argsort(sizes)
+    reached = np.cumsum(shares[asked][order])
+    return float(sizes[order][min(np.searchsorted(reached, reached[-1] / 2, side="right"), len(order) - 1)])
+
+
 def fit_rates(members: DataFrame, wanted: np.ndarray | None, shares: np.ndarray, highest: float, max_steps: int = STEPS) -> Column:
     """The rate column for rows (tokens, posteriors) whose expected domain tokens meet the target.
 
-    Without ``wanted`` tokens the target follows the scarcest domain. Steps end when the target
-    is met or comes no closer, as when no rates can meet it.
+    Without ``wanted`` tokens the mixture has its default size. A domain with fewer tokens than
+    its target falls short of it and leaves the others' targets as they are. Steps end when the
+    target is met or comes no closer, as when no rates can meet it.
     """
     n = len(shares)
     part = lambda k: F.col("posteriors")[k]
@@ -167,8 +197,8 @@ def fit_rates(members: DataFrame, wanted: np.ndarray | None, shares: np.ndarray,
     have = np.array([once[f"have{k}"] or 0.0 for k in range(n)])
     joint = np.array([[once[f"joint{j}_{k}"] or 0.0 for k in range(n)] for j in range(n)])
     if wanted is None:
-        asked = (shares > 0) & (have > 0)
-        wanted = shares * (HEADROOM * highest * (have[asked] / shares[asked]).min() if asked.any() else 0.0)
+        wanted = np.minimum(shares * _default_total(have, shares), have) * HEADROOM * highest
+    wanted = np.minimum(wanted, have * highest)
     scale = np.linalg.pinv(joint)
     steps: list[list[float]] = []
     last = np.inf
@@ -177,6 +207,8 @@ def fit_rates(members: DataFrame, wanted: np.ndarray | None, shares: np.ndarray,
         got = members.agg(*[F.sum(F.col("tokens") * part(k) * rate) for k in range(n)]).first()
         miss = np.array([x or 0.0 for x in got]) - wanted
         largest = np.abs(miss).max()
+        if largest > last:
+            steps.pop()
         if largest <= TOLERANCE * max(wanted.sum(), 1.0) or largest > 0.98 * last:
             break
         last = largest
