@@ -1,7 +1,7 @@
 """URL filters from path-template trees.
 
 Each host has a tree of path templates. Level by level, a path segment stays literal only
-where it is a branch of its own: common under its parent, and with a share of good pages
+where it is a branch of its own: with enough labelled pages, and a share of good ones
 that differs from its siblings' by more than chance. All other segments are variable, or
 alike enough to merge, and become one wildcard. A template is then judged by its labelled
 pages, smoothed towards its host, which in turn is smoothed towards all pages.
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from stackwise.session import work_dir
 
 DEPTH = 3
-#: A literal branch has at least this share of its parent's pages.
-MIN_BRANCH_SHARE = 0.05
+#: A literal branch has at least this many labelled pages; fewer weigh less than what is expected beforehand.
+MIN_BRANCH_LABELS = 10
 #: Standard errors by which a branch's share of good pages must differ from its siblings'.
 MIN_DIFFERENCE = 2.58
 #: Weight, in labelled pages, of what is expected of a template or host beforehand.
@@ -53,22 +53,22 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
-def _grow(tree: DataFrame, level: int, min_share: float, min_difference: float) -> DataFrame:
+def _grow(tree: DataFrame, level: int, min_labels: int, min_difference: float) -> DataFrame:
     """Add one segment, literal or wildcard, to the template of every path that has it."""
     here = tree.withColumn("_segment", F.try_element_at("segments", F.lit(level + 1)))
     branches = here.where("_segment is not null").groupBy("host", "template", "_segment").agg(
-        *[F.sum(c).alias(c) for c in ("pages", "good", "labelled")]
+        *[F.sum(c).alias(c) for c in ("good", "labelled")]
     )
     parents = branches.groupBy("host", "template").agg(
-        *[F.sum(c).alias(f"all_{c}") for c in ("pages", "good", "labelled")]
+        *[F.sum(c).alias(f"all_{c}") for c in ("good", "labelled")]
     )
     others = F.col("all_labelled") - F.col("labelled")
     pooled = F.col("all_good") / F.col("all_labelled")
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / others))
     difference = F.abs(F.col("good") / F.col("labelled") - (F.col("all_good") - F.col("good")) / others)
     literal = (
-        branches.where("labelled > 0").join(parents, ["host", "template"])
-        .where((others > 0) & (F.col("pages") >= min_share * F.col("all_pages")))
+        branches.where(F.col("labelled") >= max(min_labels, 1)).join(parents, ["host", "template"])
+        .where(others > 0)
         .where(difference > min_difference * error)
         .select("host", "template", "_segment", F.lit(True).alias("_literal"))
     )
@@ -83,7 +83,7 @@ def path_templates(
     urls: DataFrame,
     labelled: DataFrame,
     depth: int = DEPTH,
-    min_share: float = MIN_BRANCH_SHARE,
+    min_labels: int = MIN_BRANCH_LABELS,
     min_difference: float = MIN_DIFFERENCE,
     prior_pages: float = PRIOR_PAGES,
 ) -> DataFrame:
@@ -104,7 +104,7 @@ def path_templates(
         "segments": F.filter(F.split("path", "/"), lambda s: s != ""),
         "template": F.lit(""),
     }).checkpoint()
-    tree = reduce(lambda t, level: _grow(t, level, min_share, min_difference), range(depth), tree)
+    tree = reduce(lambda t, level: _grow(t, level, min_labels, min_difference), range(depth), tree)
     templates = tree.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("labelled").alias("labelled"))
     hosts = templates.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("labelled").alias("host_labelled"))
     overall = F.lit(labelled.agg(F.avg("good")).first()[0] or 1.0)
