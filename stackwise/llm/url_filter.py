@@ -142,13 +142,18 @@ def judge_urls(
 def label_by_opening(pages: DataFrame, documents: DataFrame, labels: DataFrame, opening: int = 40) -> DataFrame:
     """(url, good) for pages whose title opens like labelled documents.
 
+    The first ``opening`` characters are compared; a shorter title must equal the first words
+    of a document.
     ``good`` is the share of those documents that are of good quality and not toxic.
     """
     start = lambda c: F.substring(F.trim(F.regexp_replace(F.substring(c, 1, 4 * opening), r"\s+", " ")), 1, opening)
     good = ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("double")
+    words = F.split("opening", " ")
+    starts = F.transform(F.sequence(F.lit(1), F.size(words)), lambda k: F.array_join(F.slice(words, F.lit(1), k), " "))
     known = (
         documents.select("doc_id", start("text").alias("opening"))
         .join(labels.select("doc_id", good.alias("good")), "doc_id")
+        .select(F.explode(starts).alias("opening"), "good")
         .groupBy("opening").agg(F.avg("good").alias("good"))
     )
     title = F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1)
