@@ -66,7 +66,7 @@ def _regions(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
         live = kept
     ends = np.minimum(ends + _SEED + reach[starts], first[text[starts] + 1]) if len(starts) else ends
     apart = np.ones(len(starts), dtype=bool)
-    apart[1:] = starts[1:] > np.maximum.accumulate(ends)[:-1]
+    apart[1:] = starts[1:] >= np.maximum.accumulate(ends)[:-1]
     joined = np.maximum.accumulate(ends)[np.append(np.flatnonzero(apart)[1:] - 1, len(ends) - 1)] if len(ends) else ends
     return starts[apart], joined
 
