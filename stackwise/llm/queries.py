@@ -14,6 +14,7 @@ from stackwise.llm.jaccard_join import link_documents
 from stackwise.llm.language import fit_language_model, identify_languages
 from stackwise.llm.language_model import fit_word_model, score_texts
 from stackwise.llm.mixing import fit_domain_model, mix_documents
+from stackwise.llm.near_copies import group_near_copies
 from stackwise.llm.passages import remove_repeats
 from stackwise.llm.sharding import shard_documents
 from stackwise.llm.topk import top_k
@@ -108,3 +109,8 @@ def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     model = fit_domain_model(labelled_domains(documents, read_table(spark, tables_dir, "labels")))
     return mix_documents(documents, model, TARGETS)
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.8 over pairs of words, and which one to keep."""
+    return group_near_copies(read_table(spark, tables_dir, "documents"), shingle_words=2, similarity=0.8)
