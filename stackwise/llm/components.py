@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackwise.session import work_dir
+from stackwise.session import new_output_dir, work_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,7 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round hands every node the smallest name among its neighbours, then the name which that
     name's own node bears by now, so that names travel ever further. Names and links are
-    written out each round, which keeps plans short and lets joins split a much-linked node.
+    written out each round, which keeps plans short and lets joins split a much-linked node. The
+    new names are read back from files: Spark then knows their true size, where estimates of
+    joins over joins would grow with every round until planning takes longer than the work.
     """
     work_dir(links.sparkSession)
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").checkpoint()
@@ -26,9 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         near = names.join(heard, "node").select("node", F.least("component", "_heard").alias("_near")).checkpoint()
         far = near.select(F.col("node").alias("_near"), F.col("_near").alias("component"))
-        renamed = near.join(far, "_near").join(names.withColumnRenamed("component", "_old"), "node").select(
+        written = new_output_dir(links.sparkSession, "components")
+        near.join(far, "_near").join(names.withColumnRenamed("component", "_old"), "node").select(
             "node", "component", (F.col("component") != F.col("_old")).alias("_moved")
-        ).checkpoint()
+        ).write.parquet(written)
+        renamed = links.sparkSession.read.parquet(written)
         names = renamed.select("node", "component")
         if renamed.where("_moved").isEmpty():
             return names
