@@ -7,8 +7,9 @@ similar pair shares 13 of the 32 orders' regions on average, and none with a cha
 
 Regions are searched only as far as they need it. First, neighbours in a few of the orders
 are compared, the deepest matches there are. They settle most regions: all of their sets
-belong together. Only regions that still hold several groups are opened down to the four shared
-values, and there only sets of different groups are compared. Every link is confirmed on the full sets.
+belong together. Regions that still hold several groups are searched in all orders, again by
+neighbours, until these give no new links. What is open then is compared down to the four shared
+values, each group with the others. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -87,55 +88,74 @@ def _in_orders(sets: DataFrame, orders: Iterable[int]) -> DataFrame:
     return sets.select(*others, F.inline(F.array(*places)))
 
 
-def _neighbours(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) that lie side by side in one of the first orders, within one region."""
+def _neighbours(rows: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different groups that lie side by side in an order, within one region."""
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            order, region, ids, n = (batch.column(c).to_numpy() for c in ("order", "region", "id", "n"))
+            columns = [batch.column(c).to_numpy() for c in ("order", "region", "component", "id", "n")]
             if last:
-                order, region, ids, n = (np.append(x, y) for x, y in zip(last, (order, region, ids, n)))
-            near = (order[1:] == order[:-1]) & (region[1:] == region[:-1])
+                columns = [np.append(x, y) for x, y in zip(last, columns)]
+            order, region, component, ids, n = columns
+            near = (order[1:] == order[:-1]) & (region[1:] == region[:-1]) & (component[1:] != component[:-1])
             near &= np.minimum(n[1:], n[:-1]) >= similarity * np.maximum(n[1:], n[:-1]) - 1e-6
             x, y = ids[:-1][near], ids[1:][near]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
             if len(ids):
-                last = [x[-1:] for x in (order, region, ids, n)]
+                last = [x[-1:] for x in columns]
 
     key = ["order", "region", "deeper", "id"]
-    rows = _in_orders(sets.select("id", "n", "labels"), range(0, ORDERS, ORDERS // FIRST))
+    rows = rows.select(*key, "component", "n")
     return rows.repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(pairs, "a long, b long").distinct()
 
 
-def _across_groups(sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different groups that share a region and whose sizes and bits allow a link.
-
-    A region's largest group may be large; its sets are compared with the region's other sets only.
-    """
+def _open_regions(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets of all regions that hold several groups, with the largest group of the region as ``main``."""
     grouped = sets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
     place = ["order", "region"]
     sizes = _in_orders(grouped.select("component", "labels"), range(ORDERS)).groupBy(*place, "component").count()
     mixed = sizes.groupBy(*place).agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-    rows = _in_orders(grouped, range(ORDERS)).drop("deeper").join(mixed.where("groups > 1").drop("groups"), place).checkpoint()
-    n, m = F.col("a.n"), F.col("b.n")
+    return _in_orders(grouped, range(ORDERS)).join(mixed.where("groups > 1").drop("groups"), place).checkpoint()
+
+
+def _own_shingles(rows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """(id, own): how many shingles of each set in the open regions no other group there has."""
+    held = rows.select("id", "component").distinct().join(shingles, "id").select("id", "component", F.explode("set").alias("shingle"))
+    ends = [F.min("component").alias("lo"), F.max("component").alias("hi")]
+    own = held.groupBy("shingle").agg(*ends).where("lo = hi")
+    return held.join(own.select("shingle"), "shingle").groupBy("id").agg(F.count("*").alias("own"))
+
+
+def _across_groups(rows: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of different groups that share a region, unless their sizes, bits or own shingles rule out a link.
+
+    A region's largest group may be large; its sets are compared with the region's other sets only.
+    """
+    rows = rows.join(_own_shingles(rows, shingles), "id", "left").fillna(0, ["own"]).checkpoint()
+    n, m, x, y = (F.col(c) for c in ("a.n", "b.n", "a.own", "b.own"))
     apart = sum(F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in (0, 1))
+    common = F.least(n - x, m - y)
     pairs = rows.where("component <> main").alias("a").join(
         rows.alias("b"),
         (F.col("a.order") == F.col("b.order")) & (F.col("a.region") == F.col("b.region"))
         & (F.col("a.component") != F.col("b.component"))
         & ((F.col("b.component") == F.col("b.main")) | (F.col("a.id") < F.col("b.id")))
-        & (F.least(n, m) >= similarity * F.greatest(n, m) - 1e-6) & (apart <= _BITS_APART),
+        & (common >= similarity * (n + m - common) - 1e-6) & (apart <= _BITS_APART),
     )
     return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
+def _full_sets(ids: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
+    """(id, set): the shingles of these documents."""
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(ids.distinct(), "id").dropDuplicates(["id"])
+    return texts.select("id", _shingles(shingle_words).alias("set"))
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     pairs = pairs.checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(ids, "id").dropDuplicates(["id"])
-    full = texts.select("id", _shingles(shingle_words).alias("set")).checkpoint()
+    full = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), documents, shingle_words).checkpoint()
     side = lambda name: full.select(F.col("id").alias(name), F.col("set").alias(f"_{name}"))
     common = F.size(F.array_intersect("_a", "_b"))
     union = F.size("_a") + F.size("_b") - common
@@ -157,11 +177,21 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, similarity:
     first = F.min_by(F.struct("labels", "bits"), "doc_id").alias("first")
     sets = rows.where("n > 0").groupBy(*_SAME).agg(F.min("doc_id").alias("id"), first).select(*_SAME, "id", "first.*").checkpoint()
 
-    near = _confirmed(_neighbours(sets, similarity), documents, shingle_words, similarity)
-    groups = connected_components(near).withColumnRenamed("node", "id")
-    far = _across_groups(sets.select("id", "n", "labels", "bits"), groups, similarity)
-    links = near.unionByName(_confirmed(far, documents, shingle_words, similarity))
-    named = sets.select(*_SAME, "id").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").select(
+    confirmed = lambda pairs: _confirmed(pairs, documents, shingle_words, similarity)
+    grouped = lambda links: connected_components(links).withColumnRenamed("node", "id")
+    entries = sets.select("id", "n", "labels", "bits")
+    alone = entries.withColumn("component", F.col("id"))
+    links = confirmed(_neighbours(_in_orders(alone, range(0, ORDERS, ORDERS // FIRST)), similarity))
+    while True:
+        groups = grouped(links)
+        crowded = _open_regions(entries, groups)
+        more = confirmed(_neighbours(crowded, similarity))
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+    shingles = _full_sets(crowded.select("id"), documents, shingle_words)
+    links = links.unionByName(confirmed(_across_groups(crowded, shingles, similarity)))
+    named = sets.select(*_SAME, "id").join(grouped(links), "id", "left").select(
         *_SAME, F.coalesce("component", "id").alias("component")
     ).checkpoint()
     found = rows.select("doc_id", *_SAME).join(named, _SAME, "left")
