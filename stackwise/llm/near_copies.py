@@ -116,7 +116,8 @@ def _open_regions(sets: DataFrame, groups: DataFrame) -> DataFrame:
     place = ["order", "region"]
     sizes = _in_orders(grouped.select("component", "labels"), range(ORDERS)).groupBy(*place, "component").count()
     mixed = sizes.groupBy(*place).agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-    return _in_orders(grouped, range(ORDERS)).join(mixed.where("groups > 1").drop("groups"), place).checkpoint()
+    # Only the list of regions is kept. Their sets, 32 times as many rows, are made again where they are read.
+    return _in_orders(grouped, range(ORDERS)).join(mixed.where("groups > 1").drop("groups").checkpoint(), place)
 
 
 def _own_shingles(rows: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -132,7 +133,8 @@ def _across_groups(rows: DataFrame, shingles: DataFrame, similarity: float) -> D
 
     A region's largest group may be large; its sets are compared with the region's other sets only.
     """
-    rows = rows.join(_own_shingles(rows, shingles), "id", "left").fillna(0, ["own"]).checkpoint()
+    own = _own_shingles(rows, shingles).checkpoint()
+    rows = rows.drop("deeper").join(own, "id", "left").fillna(0, ["own"])
     n, m, x, y = (F.col(c) for c in ("a.n", "b.n", "a.own", "b.own"))
     apart = sum(F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in (0, 1))
     common = F.least(n - x, m - y)
