@@ -130,7 +130,8 @@ class LanguageModel:
     def column(self, text: Column | str) -> Column:
         """A struct column (lang, score) for a text column.
 
-        Null texts and texts without any letter are ``und`` with score 0.
+        Null texts and texts without any letter are ``und`` with score 0. The column counts as
+        non-deterministic, so that a filter on it does not make Spark identify every text twice.
         """
 
         @F.arrow_udf("lang string, score double")
@@ -147,7 +148,7 @@ class LanguageModel:
                 names=["lang", "score"],
             )
 
-        return identify(text)
+        return identify.asNondeterministic()(text)
 
 
 def fit_language_model(
