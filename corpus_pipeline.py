@@ -3,6 +3,11 @@
 Every stage takes (spark, documents, folder of the tables) and returns documents again, which
 are written out before the next stage reads them. The last one returns each document's
 place in its shard.
+
+Documents with a null or empty text are in no language and go in the first stage. Any other
+column may be null. Of rows that repeat a doc_id and its text, one stays; of equal or similar texts,
+the one with the smallest doc_id. Columns beyond those of the documents table pass through all
+stages but the last. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stackwise.llm.decontamination import drop_leaking
 from stackwise.llm.jaccard_join import keep_one_of_each
-from stackwise.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from stackwise.llm.language import UNDETERMINED, fit_language_model
 from stackwise.llm.mixing import fit_domain_model, mix_documents
 from stackwise.llm.queries import SHARDS, TARGETS, labelled_domains
 from stackwise.llm.sharding import shard_documents
@@ -23,9 +28,15 @@ from stackwise.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language that can be told; fill in the language where it is missing."""
-    found = identify_languages(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents in no language that can be told; fill in the language where it is missing.
+
+    If no document names its language, there is nothing to learn from and all of them stay.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs
+    found = docs.withColumn("_found", model.column("text")).where(F.col("_found.lang") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
