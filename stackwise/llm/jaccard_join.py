@@ -23,6 +23,7 @@ from stackwise.llm.word_sets import prefix_names, set_names, shingle_sets
 from stackwise.session import work_dir
 
 _SIGNATURE = StructType().add("n", LongType()).add("a", LongType()).add("b", LongType())
+_NEEDED_BITS = 24
 _MEETING = StructType().add("tag", LongType()).add("names", ArrayType(LongType())).add("needed", LongType())
 
 
@@ -83,9 +84,9 @@ def _prefixed(sets: DataFrame, similarity: float) -> DataFrame:
     Two similar sets have a shingle of their prefixes in common, so a set whose prefix is
     filled by unique shingles has no partner and is left out.
     """
-    shingles = sets.select("id", "n", F.explode("shingles").alias("shingle"))
+    shingles = sets.select("id", F.explode("shingles").alias("shingle"))
     shared = shingles.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).where("df > 1")
-    rows = shared.groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("shared"))
+    rows = shared.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("shared")).join(sets.select("id", "n"), "id")
     unique = F.col("n") - F.size("shared")
     length = F.col("n") - F.ceil(similarity * F.col("n") - 1e-6) + 1 - unique
     prefix = F.slice("shared", F.lit(1), length.cast("int"))
@@ -149,9 +150,12 @@ def link_documents(documents: DataFrame, shingle_words: int = 3, similarity: flo
     # with the rows above: making them takes less than keeping them.
     named = documents.select(F.col("doc_id").alias("id"), _meeting(shingle_words, similarity).alias("m"))
     by_name = Window.partitionBy("name")
-    met = named.select("id", "m.tag", "m.needed", F.explode("m.names").alias("name")).withColumns(
+    # A tag carries the number needed in its last bits, since there are hundreds of these rows for each text.
+    tag = F.shiftleft("m.tag", _NEEDED_BITS).bitwiseOR(F.col("m.needed")).alias("tag")
+    needed = F.max("tag").bitwiseAND(F.lit((1 << _NEEDED_BITS) - 1))
+    met = named.select("id", tag, F.explode("m.names").alias("name")).withColumns(
         {"lo": F.min("tag").over(by_name), "hi": F.max("tag").over(by_name)}
-    ).where("lo < hi").groupBy("id", "needed").count().where("count >= needed").select("id").distinct()
+    ).where("lo < hi").groupBy("id", "tag").agg(F.count("*").alias("met"), needed.alias("needed")).where("met >= needed").select("id").distinct()
     candidates = met.join(sets.select("id"), "id").checkpoint()
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(candidates, "id").dropDuplicates(["id"])
     chosen = texts.select("id", _shingles(shingle_words).alias("shingles")).withColumn("n", F.size("shingles").cast("bigint")).checkpoint()
