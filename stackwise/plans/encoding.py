@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from stackwise import config
 from stackwise.operators import cleaning as C
 from stackwise.operators import encoding as E
 from stackwise.operators import metrics as M
+from stackwise.operators.sampling import fold_values
 from stackwise.plans import sqltext as Q
 from stackwise.plans.cleaning import cleaned_holdout, cleaned_reports, labelled_reports
 from stackwise.plans.metrics import _best_sql, _curve_sql
+from stackwise.session import new_output_dir
+from stackwise.sources.run_files import save_fitted
 from stackwise.sources.tables import read_table
 
 TE = config.TARGET_ENCODED
@@ -30,12 +35,16 @@ def _fold_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return folds.join(_raw_levels(spark, tables_dir, "strike_reports"), ID)
 
 
-def target_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the shrunk label-mean encoder on the labelled reports; encode every holdout record."""
+def target_encode(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the shrunk label-mean encoder on the labelled reports; encode every holdout record.
+
+    The encoder, level statistics and overall mean, is stored in ``out_dir`` (a new folder by default) and read from there.
+    """
     raw = C.normalize_columns(read_table(spark, tables_dir, "strike_reports"))
     labelled = raw.select(ID, *TE, C.parse_label(config.LABEL_COL).alias("label")).where("label is not null")
     fit = C.distinct_records(labelled)
     stats, g = E.fit_target_encoder(fit, TE)
+    stats = save_fitted(out_dir or new_output_dir(spark, "target_encoder"), {"levels": stats}, mean=g)["levels"]
     holdout = E.long_levels(_raw_levels(spark, tables_dir, "strike_holdout"), TE, [ID])
     return E.apply_target_encoder(holdout, stats, g).select(ID, "column", "encoded")
 
@@ -65,9 +74,24 @@ TARGET_ENCODE_SQL = (
 )
 
 
-def target_encode_oof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Out-of-fold encodings: a record in fold k is encoded from the other folds' records."""
-    enc = E.encode_out_of_fold(_fold_records(spark, tables_dir), TE)
+def target_encode_oof(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Out-of-fold encodings: a record in fold k is encoded from the other folds' records.
+
+    What models of each fold need beside that is stored in ``out_dir`` (a new folder by default), by fold:
+    ``train``, the fold's train rows, each encoded by those of the other inner folds, so that no
+    row's own label is in its encoding; and ``holdout``, the new reports encoded from all train rows.
+    """
+    records = _fold_records(spark, tables_dir)
+    inner = E.inner_folds(records)
+    holdout = E.long_levels(_raw_levels(spark, tables_dir, "strike_holdout"), TE, [ID])
+    train, new = [], []
+    for k in fold_values(records.select("fold")):
+        train.append(E.encode_cross_fitted(inner, k, TE).withColumn("fold", F.lit(k)))
+        stats, g = E.fit_target_encoder(records.where(F.col("fold") != k), TE)
+        new.append(E.apply_target_encoder(holdout, stats, g).select(ID, "column", "encoded", F.lit(k).alias("fold")))
+    union = lambda parts: reduce(DataFrame.unionByName, parts)
+    save_fitted(out_dir or new_output_dir(spark, "fold_encodings"), {"train": union(train), "holdout": union(new)})
+    enc = E.encode_out_of_fold(records, TE)
     return enc.select(ID, "column", F.col("fold").cast("int"), "encoded")
 
 
@@ -165,9 +189,10 @@ def training_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.category_vocabulary(long.select("column", F.col("value").alias("level")))
 
 
-def category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sorted levels of every categorical column of the cleaned training records."""
-    return training_vocabulary(spark, tables_dir).select("column", "level", "code")
+def category_vocabulary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sorted levels of every categorical column of the cleaned training records, stored in ``out_dir`` (a new folder by default)."""
+    levels = training_vocabulary(spark, tables_dir).select("column", "level", "code")
+    return save_fitted(out_dir or new_output_dir(spark, "vocabulary"), {"levels": levels})["levels"]
 
 
 _VOCAB_SQL = (
@@ -230,11 +255,15 @@ ORDINAL_ENCODE_SQL = (
 )
 
 
-def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numeric columns of the labelled records standardised by their mean and population deviation."""
+def standard_scale(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Numeric columns of the labelled records standardised by their mean and population deviation.
+
+    Each column's mean and scale are stored in ``out_dir`` (a new folder by default).
+    """
     fit = labelled_reports(spark, tables_dir)
     numeric = C.columns_with_role(fit.schema, C.ROLE_NUMERIC)
     params = E.fit_standard_scaler(fit, numeric)
+    save_fitted(out_dir or new_output_dir(spark, "scaler"), {}, **params)
     scaled = E.apply_standard_scaler(fit.select(ID, *[F.col(c).cast("double") for c in numeric]), params)
     return scaled.unpivot([ID], numeric, "column", "value")
 

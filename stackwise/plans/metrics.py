@@ -7,7 +7,6 @@ read only those tables, so they need no model fit.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +17,7 @@ from stackwise.operators import metrics as M
 from stackwise.plans import sqltext as Q
 from stackwise.session import new_output_dir
 from stackwise.sources.tables import read_table
+from stackwise.sources import run_files
 
 L1, L2 = config.LEVEL1_GRID, config.UPPER_GRID
 
@@ -414,14 +414,12 @@ def write_metric_reports(reports: DataFrame, out_dir: str) -> list[str]:
     The report rows are a few per model, so they are gathered on the driver to write
     the small report files.
     """
-    os.makedirs(out_dir, exist_ok=False)
     rows = [r.asDict() for r in reports.orderBy("level", "model").collect()]
     paths = []
     for level in sorted({r["level"] for r in rows}):
         report = {r["model"]: {k: v for k, v in r.items() if k not in ("level", "model")} for r in rows if r["level"] == level}
         path = os.path.join(out_dir, f"level_{level}.json")
-        with open(path, "w") as fh:
-            json.dump(report, fh, indent=2, sort_keys=True)
+        run_files.write_json(path, report, indent=2, sort_keys=True)
         paths.append(path)
     return paths
 
@@ -478,8 +476,6 @@ def run_reports(long: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
 def write_run_reports(long: DataFrame, level: int, out_dir: str) -> None:
     """Write ``fold_report.json`` and ``pooled_report.json`` of one level into ``out_dir``."""
     per_fold, pooled = run_reports(long, level)
-    os.makedirs(out_dir, exist_ok=True)
     for name, table in (("fold_report", per_fold), ("pooled_report", pooled)):
         rows = [r.asDict() for r in table.orderBy(*[c for c in ("model", "fold") if c in table.columns]).collect()]
-        with open(os.path.join(out_dir, f"{name}.json"), "w") as fh:
-            json.dump(rows, fh, indent=1, sort_keys=True)
+        run_files.write_json(os.path.join(out_dir, f"{name}.json"), rows, indent=1, sort_keys=True)

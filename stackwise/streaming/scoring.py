@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stackwise import config
+from stackwise.sources import run_files
 
 
 def _batch_done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+    return run_files.exists(os.path.join(path, "_SUCCESS"))
 
 
 def start_scoring_stream(
