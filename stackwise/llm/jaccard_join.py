@@ -122,10 +122,11 @@ def _links(sets: DataFrame, similarity: float) -> DataFrame:
     first = _verified(near.select(*ends).unionByName(own.select(*ends)).distinct(), sets, similarity).checkpoint()
 
     parts = connected_components(first).withColumnRenamed("node", "id")
-    placed = rows.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_entries = placed.select("id", "n", "unique", "component", "prefix", "last", F.explode("prefix").alias("shingle")).checkpoint()
+    placed = rows.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+    open_entries = placed.select("id", "component", F.explode("prefix").alias("shingle"))
     mixed = open_entries.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    left = open_entries.join(mixed.select("shingle"), "shingle").checkpoint()
+    # Whole prefixes join only the few entries that are left, not every shingle of theirs.
+    left = open_entries.join(mixed.select("shingle"), "shingle").select("id", "shingle").checkpoint().join(placed, "id").checkpoint()
     pairs = (
         left.alias("a").join(left.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & _may_link(similarity)
             & (F.element_at(F.array_intersect("a.prefix", "b.prefix"), 1) == F.col("a.shingle")))
