@@ -1,12 +1,14 @@
 """Main-text extraction by wrapper induction.
 
-Pages of one host share a template. A few pages of each host are aligned by simple tree
-matching: nodes with the same text on all aligned pages are template, nodes whose text
-varies are slots. The smallest element that holds nearly all varying text is where the
-host keeps its articles, and that place is the wrapper applied to all the host's pages.
+Pages of one host that keep their text in the same place share a layout. Every page is
+aligned with one page of its layout by simple tree matching. Over all pages of the layout,
+texts that stand in the same place on most of them are template; places whose text varies
+are slots. The smallest element that holds nearly all varying text is where the layout
+keeps its articles: its wrapper, which is then applied to every page.
 
 What articles never consist of is left out wherever it stands: navigation, page headers
-and footers, sidebars, notices, adverts, forms and reader comments.
+and footers, sidebars, notices, adverts, forms and reader comments. They are told by their
+tag, or by a class, id or role that says nothing else (``cookie-notice``, not ``ad-free``).
 """
 
 from __future__ import annotations
@@ -16,18 +18,18 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from stackwise.llm.markup import Element, parse
 from stackwise.llm.url_filter import host_column
 
-#: Pages of a host that are aligned, at most.
-ALIGNED_PAGES = 8
-#: Share of the varying text that the wrapper's element must hold.
+#: Share of the varying text that the wrapper's element must hold; an article element needs half.
 HELD_TEXT = 0.9
-_LONGEST_ALIGNMENT = 64
+#: A text is template only if it stands beside this many different articles.
+TEMPLATE_ARTICLES = 3
 
 _NEVER = frozenset("head nav aside footer form button select dialog menu object canvas audio video".split())
 _NEVER_NAMES = frozenset(
@@ -36,166 +38,215 @@ _NEVER_NAMES = frozenset(
     "comment comments respond discussion disqus related share sharing social newsletter subscribe subscription login "
     "signup search widget toolbar pagination pager complementary contentinfo".split()
 )
-_HEADER_NAMES = frozenset("header masthead banner".split())
+#: Words that may stand beside those in a name without changing what it says.
+_BESIDE = frozenset(
+    "area article articles bar block bottom box container content entry footer group header holder inner item items left "
+    "links list main outer page panel post posts reader right section site slot thread top unit user wrap wrapper".split()
+)
+_HEADER_NAMES = frozenset("header masthead".split())
 _ARTICLE = frozenset(["article", "main"])
-_HOLDERS = frozenset("div section article main body html td center".split()) | {""}
+_HOLDERS = frozenset("div section article main body html td center".split())
 _WORD = re.compile("[a-z]+")
+_CAMEL = re.compile("([a-z])([A-Z])")
 _GAPS = re.compile(r"\s+")
+_ARTICLE_PLACE = "/(article|main)(/|$)"
+_BLOCKS = ArrayType(StructType().add("place", StringType()).add("text", StringType()))
+_PAGE = StructType().add("layout", StringType()).add("blocks", _BLOCKS)
+
+
+def _says(name: str, what: frozenset[str]) -> bool:
+    words = set(_WORD.findall(_CAMEL.sub(r"\1 \2", name).lower()))
+    return not words.isdisjoint(what) and words <= what | _BESIDE
 
 
-def _left_out(element: Element, in_article: bool) -> bool:
-    if element.tag in _NEVER or element.tag == "header" and not in_article:
+def _left_out(element: Element, parent: Element, in_article: bool) -> bool:
+    if element.tag in _NEVER:
         return True
-    if not element.names or element.tag in ("body", "html"):
+    if element.tag in ("body", "html"):
         return False
-    names = set(_WORD.findall(re.sub("([a-z])([A-Z])", r"\1 \2", element.names).lower()))
-    return not names.isdisjoint(_NEVER_NAMES) or not in_article and not names.isdisjoint(_HEADER_NAMES)
+    names = element.names.split()
+    if any(_says(n, _NEVER_NAMES) for n in names):
+        return True
+    header = element.tag == "header" or any(_says(n, _HEADER_NAMES) for n in names)
+    return header and not in_article and (parent.tag in ("", "html", "body") or all(c.tag != "h1" for c in element.children()))
+
+
+def _blocks(element: Element, place: str = "", in_article: bool = False) -> Iterator[tuple[str, str]]:
+    """(place, text) of an element's blocks in page order; a place is the path of labels down to the block."""
+    words: list[str] = []
+    for part in [*element.parts, None]:
+        if isinstance(part, str):
+            words.append(part)
+            continue
+        text = _GAPS.sub(" ", html.unescape("".join(words))).strip()
+        words = []
+        if text:
+            yield place, text
+        if part and not _left_out(part, element, in_article):
+            label = part.tag if part.tag in _ARTICLE else part.label
+            yield from _blocks(part, f"{place}/{label}", in_article or part.tag in _ARTICLE)
+
 
+def _above(place: str) -> list[str]:
+    """A place and all places around it, outermost first."""
+    steps = place.split("/")
+    return ["/".join(steps[: k + 1]) for k in range(1, len(steps))]
 
-def _own_text(element: Element) -> str:
-    return _GAPS.sub(" ", html.unescape("".join(p for p in element.parts if isinstance(p, str)))).strip()
+
+def read_page(page: str | None) -> dict:
+    """The blocks of a page, and its layout: the innermost place that holds more than half of its text."""
+    blocks = list(_blocks(parse(page or "")))
+    sizes: dict[str, int] = {}
+    for place, text in blocks:
+        sizes[place] = sizes.get(place, 0) + len(text)
+    held: dict[str, int] = {}
+    for place, size in sizes.items():
+        for p in _above(place):
+            if p.rsplit("/", 1)[1].split(".")[0] in _HOLDERS:
+                held[p] = held.get(p, 0) + size
+    half = sum(sizes.values()) / 2
+    layout = max((p for p, size in held.items() if size > half), key=len, default="")
+    return {"layout": layout, "blocks": [{"place": p, "text": t} for p, t in blocks]}
 
 
-def _merged(elements: list[Element]) -> list[tuple[str, list[Element]]]:
-    """Runs of neighbours with the same label; all of one label together where runs are many."""
-    runs: list[tuple[str, list[Element]]] = []
-    for e in elements:
-        if runs and runs[-1][0] == e.label:
-            runs[-1][1].append(e)
-        else:
-            runs.append((e.label, [e]))
-    if len(runs) <= _LONGEST_ALIGNMENT:
-        return runs
-    together: dict[str, list[Element]] = {}
-    for label, run in runs:
-        together.setdefault(label, []).extend(run)
-    return list(together.items())
+def _tree(places: list[str]) -> dict:
+    root: dict = {}
+    for place in places:
+        at = root
+        for label in place.split("/")[1:]:
+            at = at.setdefault(label, {})
+    return root
 
 
-def align(a: list[Element], b: list[Element], in_article: bool = False) -> tuple[int, list[tuple[list[Element], list[Element]]]]:
-    """Simple tree matching of two like-labelled (runs of) elements.
+def _match(a: dict, b: dict) -> tuple[int, tuple | None]:
+    """The largest match of two trees that keeps the order of children, with its chain of matched labels.
 
-    Returns the size of the largest match that keeps the order of children, and its pairs.
+    Like-labelled children are one node, so the best chain is a heaviest increasing run of positions.
     """
-    runs_a, runs_b = (
-        _merged([c for e in side for c in e.children() if not _left_out(c, in_article)]) for side in (a, b)
-    )
-    best: list[list[tuple[int, tuple | None]]] = [[(0, None)] * (len(runs_b) + 1) for _ in range(len(runs_a) + 1)]
-    for i, (label, run) in enumerate(runs_a):
-        for j, (other, run_b) in enumerate(runs_b):
-            found = max(best[i][j + 1], best[i + 1][j], key=lambda x: x[0])
-            if label == other:
-                size, pairs = align(run, run_b, in_article or run[0].tag in _ARTICLE)
-                if best[i][j][0] + size > found[0]:
-                    found = (best[i][j][0] + size, (best[i][j][1], pairs))
-            best[i + 1][j + 1] = found
-    pairs = [(a, b)]
-    size, chain = best[-1][-1]
-    while chain:
-        chain, own = chain
-        pairs.extend(own)
-    return size + 1, pairs
-
-
-def _places(root: Element) -> dict[int, str]:
-    """The path of labels down to each element, by the element's identity."""
-    places, waiting = {}, [(root, "")]
+    position = {label: i for i, label in enumerate(a)}
+    best: list[tuple[int, tuple | None]] = [(0, None)] * (len(a) + 1)
+
+    def before(k: int) -> tuple[int, tuple | None]:
+        found = best[0]
+        while k:
+            found = max(found, best[k], key=lambda x: x[0])
+            k -= k & -k
+        return found
+
+    for label, below in b.items():
+        if label in position:
+            size, inner = _match(a[label], below)
+            ahead, chain = before(position[label])
+            found = (ahead + size + 1, (chain, label, inner))
+            k = position[label] + 1
+            while k <= len(a):
+                best[k] = max(best[k], found, key=lambda x: x[0])
+                k += k & -k
+    return before(len(a))
+
+
+def align(template: list[str], page: list[str]) -> list[str]:
+    """The places of ``page`` that simple tree matching finds in ``template`` too."""
+    matched, waiting = [], [("", _match(_tree(template), _tree(page))[1])]
     while waiting:
-        element, path = waiting.pop()
-        path = f"{path}/{element.label}"
-        places[id(element)] = path
-        waiting.extend((c, path) for c in element.children())
-    return places
+        path, chain = waiting.pop()
+        while chain:
+            chain, label, inner = chain
+            matched.append(f"{path}/{label}")
+            waiting.append((matched[-1], inner))
+    return matched
 
 
-def induce_wrapper(pages: list[str]) -> str | None:
-    """The path of the element that holds nearly all text varying between the pages.
+def choose_wrapper(varying: dict[str, int]) -> str | None:
+    """The innermost element that holds nearly all varying text, given the size of it at every place.
 
-    Null if the pages do not vary, so that nothing can be told from them.
+    It is widened to hold a varying headline, and to a whole article element. Null without varying text.
     """
-    trees = [parse(p) for p in dict.fromkeys(pages)]
-    varying: dict[str, int] = {}
-    for other in trees[1:]:
-        places = _places(trees[0])
-        for own, theirs in align([trees[0]], [other])[1]:
-            texts, known = [_own_text(e) for e in own], {_own_text(e) for e in theirs}
-            for element, text in zip(own, texts):
-                if text and text not in known:
-                    place = places[id(element)]
-                    varying[place] = varying.get(place, 0) + len(text)
-    total = sum(varying.values())
     held: dict[str, int] = {}
     for place, size in varying.items():
-        steps = place.split("/")
-        for k in range(2, len(steps) + 1):
-            if steps[k - 1].split(".")[0] in _HOLDERS:
-                path = "/".join(steps[:k])
-                held[path] = held.get(path, 0) + size
-    enough = [p for p, size in held.items() if size >= HELD_TEXT * total]
-    return max(enough, key=len) if enough else None
+        for p in _above(place) if size else ():
+            held[p] = held.get(p, 0) + size
+    total = sum(varying.values())
+    tag = {p: p.rsplit("/", 1)[1].split(".")[0] for p in held}
+    articles = [p for p, size in held.items() if tag[p] in _ARTICLE and 2 * size >= total]
+    if articles:
+        return min(articles, key=len)
+    enough = [p for p, size in held.items() if tag[p] in _HOLDERS and size >= HELD_TEXT * total]
+    if not enough:
+        return None
+    wrapper = max(enough, key=len)
+    headlines = [p for p in held if tag[p] == "h1"]
+    return max((p for p in _above(wrapper) if all(h.startswith(f"{p}/") for h in headlines)), key=len, default=wrapper)
 
 
-def _blocks(element: Element, in_article: bool) -> Iterator[str]:
-    """The texts of an element's blocks in page order, without what is left out."""
-    words: list[str] = []
-    for part in element.parts:
-        if isinstance(part, str):
-            words.append(part)
-            continue
-        yield "".join(words)
-        words = []
-        if not _left_out(part, in_article):
-            yield from _blocks(part, in_article or part.tag in _ARTICLE)
-    yield "".join(words)
-
-
-def _find(element: Element, wrapper: str | None, path: str = "") -> Iterator[Element]:
-    """The outermost articles, or elements at the wrapper's place."""
-    path = f"{path}/{element.label}"
-    if element.tag in _ARTICLE or path == wrapper:
-        yield element
-        return
-    for child in element.children():
-        if not _left_out(child, False):
-            yield from _find(child, wrapper, path)
-
-
-def extract_text(page: str | None, wrapper: str | None) -> str:
-    """The article of one page, one line for each block; the whole body if no article is found."""
-    root = parse(page or "")
-    regions = list(_find(root, wrapper)) or [root]
-    blocks = (_GAPS.sub(" ", html.unescape(b)).strip() for r in regions for b in _blocks(r, r is not root))
-    return "\n".join(b for b in blocks if b)
-
-
-def host_wrappers(pages: DataFrame, aligned_pages: int = ALIGNED_PAGES) -> DataFrame:
-    """(host, wrapper) for every host, from at most ``aligned_pages`` of its pages."""
-    draw = F.xxhash64("page_id", "url")
-    lots = pages.where("html is not null").select(
-        host_column(F.col("url")).alias("host"), F.pmod(draw, F.lit(aligned_pages)).alias("lot"), draw.alias("draw"), "html"
-    )
-    drawn = lots.groupBy("host", "lot").agg(F.min_by("html", "draw").alias("html"))
-    induce = F.udf(induce_wrapper, StringType())
-    return drawn.groupBy("host").agg(F.slice(F.sort_array(F.collect_set("html")), 1, aligned_pages).alias("pages")).select(
-        "host", induce("pages").alias("wrapper")
-    )
+@F.arrow_udf(_PAGE)
+def _read_pages(htmls: pa.Array) -> pa.Array:
+    return pa.array([read_page(h.as_py()) for h in htmls], to_arrow_type(_PAGE))
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def _align(templates: pa.Array, pages: pa.Array) -> pa.Array:
+    return pa.array([align(t.as_py(), p.as_py()) for t, p in zip(templates, pages)], pa.list_(pa.string()))
+
 
+@F.arrow_udf(StringType())
+def _choose(slots: pa.Array) -> pa.Array:
+    return pa.array([choose_wrapper({s["place"]: s["size"] for s in row.as_py()}) for row in slots], pa.string())
 
-def extract_pages(pages: DataFrame, aligned_pages: int = ALIGNED_PAGES) -> DataFrame:
-    """(page_id, url, text, n_chars) for every row of ``pages``.
 
-    Null and empty pages, and pages without any article text, have an empty text. A host with
-    one page, or with equal pages only, has no wrapper: its articles are found by their
-    elements alone. Repeated rows are each extracted; other columns are ignored.
+def _block_name(block: Column) -> Column:
+    return F.xxhash64(block["place"], block["text"])
+
+
+def induce_wrappers(read: DataFrame) -> DataFrame:
+    """(host, layout, wrapper, template) of every layout that at least two different articles use.
+
+    ``template`` names the texts outside article elements that stand in the same place beside more than
+    half of the articles, and at least ``TEMPLATE_ARTICLES``. Pages with the same longest block count once: copies of one article are no template.
     """
+    keys = ["host", "layout"]
+    longest = F.array_max(F.transform("blocks", lambda b: F.struct(F.length(b["text"]), F.xxhash64(b["text"]))))
+    outlines = read.where(F.size("blocks") > 0).select(
+        *keys, longest.alias("article"),
+        F.array_distinct(F.transform("blocks", lambda b: F.struct(
+            b["place"].alias("place"), _block_name(b).alias("name"), F.length(b["text"]).alias("size")
+        ))).alias("outline"),
+    )
+    articles = outlines.groupBy(*keys, "article").agg(F.min("outline").alias("outline")).checkpoint()
+    places = F.array_distinct(F.col("outline.place"))
+    templates = articles.groupBy(*keys).agg(F.min_by(places, "article").alias("places"), F.count("*").alias("articles"))
+    aligned = articles.join(templates.where("articles > 1"), keys).withColumn("matched", _align("places", places))
+    texts = (
+        aligned.select(*keys, "articles", F.explode(F.filter("outline", lambda b: F.array_contains("matched", b["place"]))).alias("b"))
+        .groupBy(*keys, "articles", "b.place", "b.name", "b.size").agg(F.count("*").alias("n"))
+        .withColumn("constant", (2 * F.col("n") > F.col("articles")) & (F.col("n") >= TEMPLATE_ARTICLES))
+    )
+    slots = texts.groupBy(*keys, "place").agg(
+        F.sum(F.when(F.col("constant"), 0).otherwise(F.col("n") * F.col("size"))).alias("size"),
+        F.collect_list(F.when(F.col("constant") & ~F.col("place").rlike(_ARTICLE_PLACE), F.col("name"))).alias("template"),
+    )
+    return slots.groupBy(*keys).agg(
+        F.collect_list(F.struct("place", "size")).alias("slots"), F.flatten(F.collect_list("template")).alias("template")
+    ).select(*keys, _choose("slots").alias("wrapper"), "template")
 
-    @F.arrow_udf(StringType())
-    def extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-        return pa.array([extract_text(h.as_py(), w.as_py()) for h, w in zip(htmls, wrappers)], pa.string())
 
-    joined = pages.select("page_id", "url", "html", host_column(F.col("url")).alias("host")).join(
-        host_wrappers(pages, aligned_pages), "host", "left"
+def extract_pages(pages: DataFrame) -> DataFrame:
+    """(page_id, url, text, n_chars) for every row of ``pages``, one line for each block of the text.
+
+    Null and empty pages, and pages without any article text, have an empty text. A layout with one
+    article only has no wrapper: its article elements are taken, or the whole body if there are none.
+    Repeated rows are each extracted; other columns are ignored.
+    """
+    read = pages.select("page_id", "url", host_column(F.col("url")).alias("host"), _read_pages("html").alias("page")).select(
+        "page_id", "url", "host", "page.layout", "page.blocks"
     )
-    return joined.select("page_id", "url", extract("html", "wrapper").alias("text")).withColumn(
-        "n_chars", F.length("text").cast("bigint")
+    wrappers = induce_wrappers(read).checkpoint()
+    wrapped = F.filter("blocks", lambda b: F.startswith(F.concat(b["place"], F.lit("/")), F.concat("wrapper", F.lit("/"))))
+    articles = F.filter("blocks", lambda b: b["place"].rlike(_ARTICLE_PLACE))
+    region = F.when(F.size(wrapped) > 0, wrapped).when(F.size(articles) > 0, articles).otherwise(F.col("blocks"))
+    own = F.filter(region, lambda b: ~F.array_contains(F.coalesce("template", F.array().cast("array<bigint>")), _block_name(b)))
+    return (
+        read.join(wrappers, ["host", "layout"], "left")
+        .select("page_id", "url", F.array_join(F.transform(own, lambda b: b["text"]), "\n").alias("text"))
+        .withColumn("n_chars", F.length("text").cast("bigint"))
     )

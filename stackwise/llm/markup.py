@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
+_ATTRIBUTES = r"""(?:"[^"]*+"|'[^']*+'|[^<>])*+"""
+#: Whatever a token scans it also takes, so that broken pages are read in linear time too: a tag
+#: without an end stops at the next one.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg)\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*+>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|(?=<)|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=<>/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+""")
+_NAMING = frozenset(["class", "id", "role"])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
@@ -80,7 +84,9 @@ def parse(page: str) -> Element:
                     del stack[k:]
                     break
             attributes = token["attributes"]
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
+            names = ""
+            if "=" in attributes:
+                names = " ".join(a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes) if name.lower() in _NAMING)
             element = Element(tag, names)
             stack[-1].parts.append(element)
             if len(stack) < DEEPEST:
