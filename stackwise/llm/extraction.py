@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from stackwise.llm.markup import Element, parse
 from stackwise.llm.url_filter import host_column
+from stackwise.session import new_output_dir, work_dir
 
 #: Share of the varying text that the wrapper's element must hold; an article element needs half.
 HELD_TEXT = 0.9
@@ -184,6 +185,10 @@ def _read_pages(htmls: pa.Array) -> pa.Array:
     return pa.array([read_page(h.as_py()) for h in htmls], to_arrow_type(_PAGE))
 
 
+#: Declared non-deterministic so that a filter on its result does not read every page twice.
+_read_pages = _read_pages.asNondeterministic()
+
+
 @F.arrow_udf(ArrayType(StringType()))
 def _align(templates: pa.Array, pages: pa.Array) -> pa.Array:
     return pa.array([align(t.as_py(), p.as_py()) for t, p in zip(templates, pages)], pa.list_(pa.string()))
@@ -204,6 +209,7 @@ def induce_wrappers(read: DataFrame) -> DataFrame:
     ``template`` names the texts outside article elements that stand in the same place beside more than
     half of the articles, and at least ``TEMPLATE_ARTICLES``. Pages with the same longest block count once: copies of one article are no template.
     """
+    work_dir(read.sparkSession)
     keys = ["host", "layout"]
     longest = F.array_max(F.transform("blocks", lambda b: F.struct(F.length(b["text"]), F.xxhash64(b["text"]))))
     outlines = read.where(F.size("blocks") > 0).select(
@@ -240,7 +246,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     read = pages.select("page_id", "url", host_column(F.col("url")).alias("host"), _read_pages("html").alias("page")).select(
         "page_id", "url", "host", "page.layout", "page.blocks"
     )
-    wrappers = induce_wrappers(read).checkpoint()
+    # Read back from files, whose size Spark knows: pages then need no shuffle while wrappers are few.
+    written = new_output_dir(pages.sparkSession, "wrappers")
+    induce_wrappers(read).write.parquet(written)
+    wrappers = pages.sparkSession.read.parquet(written)
     wrapped = F.filter("blocks", lambda b: F.startswith(F.concat(b["place"], F.lit("/")), F.concat("wrapper", F.lit("/"))))
     articles = F.filter("blocks", lambda b: b["place"].rlike(_ARTICLE_PLACE))
     region = F.when(F.size(wrapped) > 0, wrapped).when(F.size(articles) > 0, articles).otherwise(F.col("blocks"))
