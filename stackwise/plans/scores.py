@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stackwise import config
 from stackwise.operators import diagnostics as D
 from stackwise.operators import metrics as M
+from stackwise.operators.ensembles import forward_selection
 from stackwise.plans.metrics import L1_LONG_SQL, blended
 from stackwise.session import new_output_dir
 from stackwise.sources.exports import write_csv
@@ -52,6 +53,15 @@ WEIGHTED_BLEND_SQL = (
 )
 
 
+def ensemble_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The level-1 models in the order in which they help the average score most, with its best threshold at every step."""
+    base = read_table(spark, tables_dir, "base_scores")
+    return spark.createDataFrame(
+        forward_selection(base, M.score_columns(base), config.LEVEL1_GRID),
+        "step int, model string, balanced_accuracy double, best_threshold double",
+    )
+
+
 def level1_model_names(spark: SparkSession, tables_dir: str) -> list[str]:
     return [r["model_name"] for r in model_registry_rows(spark, tables_dir) if r["level"] == 1]
 
