@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from stackwise.operators import encoding as E
 from stackwise.operators import metrics as M
 from stackwise.operators import models as ML
 from stackwise.operators import sampling as S
+from stackwise.operators.boosting import round_margins
 from stackwise.operators.features import assemble, fit_fold_encoders
 from stackwise.operators.stacking import _early_stop_flag
 from stackwise.plans.training import level1_setup
+from stackwise.session import new_output_dir
 
 ID = config.ID_COL
 PATIENCE = 30
@@ -33,27 +37,17 @@ def _fold_view(setup, k: int, kinds: set[str]):
                              fit_encoded, kinds)
 
 
-def round_margins(model, data: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the boosted margin after each round r (the first r trees) as ``r<r>`` columns."""
-    out = data
-    total = None
-    names = []
-    for t, (tree, w) in enumerate(zip(model.trees, model.treeWeights), start=1):
-        col = f"_tree{t}"
-        out = tree.copy({tree.predictionCol: col}).transform(out)
-        term = F.lit(float(w)) * F.col(col)
-        total = term if total is None else total + term
-        out = out.withColumn(f"r{t}", total)
-        names.append(f"r{t}")
-    return out.drop(*[f"_tree{t}" for t in range(1, len(names) + 1)]), names
-
-
 def early_stopping_curve(spark: SparkSession, tables_dir: str, profile: ML.Profile = ML.FULL,
-                         refit: bool = True) -> DataFrame:
-    """Per booster, fold and round: average precision on the fit rows' train part and on a
-    stratified stopping part, the best round, and rounds up to best + patience."""
-    setup = level1_setup(spark, tables_dir, families=list(ML.BOOSTED), folds="scores", profile=profile)
+                         names: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Average precision of every early-stopped booster after each round, and the round it stops at.
+
+    A stratified part of each fold's fit rows decides on stopping: training ends once ``PATIENCE``
+    rounds bring no gain there. The model of the best round is stored under ``out_dir`` (a new
+    folder by default) as ``<model>/fold_<k>``. ``names`` limits the job to some of the boosters.
+    """
+    setup = level1_setup(spark, tables_dir, families=list(ML.BOOSTED), names=names, folds="scores", profile=profile)
     models = [r for r in setup.models if r.get("early_stop_rounds")]
+    out = out_dir or new_output_dir(spark, "early_stopping")
     curves = []
     for k in S.fold_values(setup.records):
         enc, view = _fold_view(setup, k, {"native"})
@@ -63,21 +57,14 @@ def early_stopping_curve(spark: SparkSession, tables_dir: str, profile: ML.Profi
         def work(row: dict, k=k, view=view, enc=enc, n_pos=n_pos, n_neg=n_neg):
             data = assemble(view, "native", setup.subsets[row["model_name"]], setup.fs, enc)
             wcol, wsum = ML.weight_column("ratio", n_pos, n_neg)
+            train = data.where(~F.col("_stop")).withColumn("weight", wcol)
             est = ML.make_classifier({**row, "early_stop_rounds": None}, profile, wsum)
-            model = est.fit(data.where(~F.col("_stop")).withColumn("weight", wcol))
-            margins, rounds = round_margins(model, data)
-            long = margins.select(
-                ID, "label", F.when(F.col("_stop"), F.lit("valid")).otherwise(F.lit("train")).alias("part"),
-                *rounds,
-            ).unpivot([ID, "label", "part"], rounds, "round", "score")
-            ap = M.average_precision(long.withColumn("round", F.substring("round", 2, 9).cast("int")), ["part", "round"])
-            table = ap.groupBy("round").pivot("part", ["train", "valid"]).agg(F.first("average_precision"))
-            rows = sorted(table.collect(), key=lambda r: r["round"])
-            best = max(rows, key=lambda r: (r["valid"] if r["valid"] is not None else -1.0, -r["round"]))["round"]
-            last = min(len(rows), best + PATIENCE)
-            if refit and best < len(rows):
-                est.setMaxIter(best).fit(data.where(~F.col("_stop")).withColumn("weight", wcol))
-            return [(row["model_name"], k, r["round"], r["train"], r["valid"], best) for r in rows if r["round"] <= last]
+            model = est.fit(train)
+            rounds = round_precisions(model, data)
+            best = ML.best_round([-valid for _, valid in rounds], PATIENCE)
+            kept = model if best == len(rounds) else est.setMaxIter(best).fit(train)
+            kept.write().save(os.path.join(out, row["model_name"], f"fold_{k}"))
+            return [(row["model_name"], k, r, *both, best) for r, both in enumerate(rounds[: best + PATIENCE], start=1)]
 
         with ThreadPoolExecutor(max_workers=setup.workers) as pool:
             for part in pool.map(work, models):
@@ -88,6 +75,15 @@ def early_stopping_curve(spark: SparkSession, tables_dir: str, profile: ML.Profi
     )
 
 
+def round_precisions(model: GBTClassificationModel, data: DataFrame) -> list[tuple[float, float]]:
+    """Average precision after each round on the rows outside and inside the ``_stop`` part."""
+    long = data.select("label", "_stop", F.posexplode(round_margins(model, data)).alias("round", "margin")).select(
+        "label", "_stop", "round", ML.sigmoid_of_margin(2 * F.col("margin"), eps=0.0).alias("score")
+    )
+    found = {(r["round"], r["_stop"]): r["average_precision"] for r in M.average_precision(long, ["round", "_stop"]).collect()}
+    return [(found.get((r, False)) or 0.0, found.get((r, True)) or 0.0) for r in range(model.getNumTrees)]
+
+
 # Candidate settings searched when no grid is given: two boosters on the native view.
 DEFAULT_GRIDS = {
     "gbt_shallow_fast_fs1": {"max_depth": [3, 2]},
