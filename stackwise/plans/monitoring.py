@@ -15,6 +15,7 @@ from stackwise.operators import metrics as M
 from stackwise.plans import sqltext as Q
 from stackwise.plans.cleaning import cleaned_holdout, cleaned_reports, labelled_reports
 from stackwise.plans.metrics import blended
+from stackwise.session import work_dir
 from stackwise.sources.tables import read_table
 
 ID = config.ID_COL
@@ -29,11 +30,15 @@ def _fields(cleaned: DataFrame) -> list[str]:
     return [c for c, role in C.column_roles(cleaned.schema) if role not in left_out]
 
 
+def _field_texts(cleaned: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
+    """(*keep, column, value): each field as text, as stored."""
+    types = dict(cleaned.dtypes)
+    return cleaned.select(*keep, *[canonical_text(c, types[c]).alias(c) for c in fields]).unpivot(keep, fields, "column", "value")
+
+
 def _field_values(cleaned: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
     """(*keep, column, value): each field as text with one spelling for missing values."""
-    types = dict(cleaned.dtypes)
-    values = [C.normalize_missing(canonical_text(c, types[c])).alias(c) for c in fields]
-    return cleaned.select(*keep, *values).unpivot(keep, fields, "column", "value")
+    return _field_texts(cleaned, fields, keep).withColumn("value", C.normalize_missing("value"))
 
 
 def error_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,15 +91,17 @@ def holdout_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each field of the new reports lies from the reports the models learnt from.
 
     ``drift`` is the largest gap between the cumulative shares of a measured quantity, and
-    half the summed difference of the shares of all values for any other field.
+    half the summed difference of the shares of all values for any other field. The reports are
+    read once, to count their distinct values; all else works on these counts.
     """
+    work_dir(spark)
     train, new = labelled_reports(spark, tables_dir), cleaned_holdout(spark, tables_dir)
     fields = _fields(train)
     measured = C.columns_with_role(train.schema, C.ROLE_NUMERIC)
-    side = lambda rows, is_new: _field_values(rows.withColumn("is_new", F.lit(is_new)), fields, ["is_new"])
+    side = lambda rows, is_new: _field_texts(rows.withColumn("is_new", F.lit(is_new)), fields, ["is_new"])
     values = side(train, False).unionByName(side(new, True)).groupBy("column", "value").agg(
         F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
-    )
+    ).groupBy("column", C.normalize_missing("value").alias("value")).agg(F.sum("old").alias("old"), F.sum("new").alias("new")).checkpoint()
     missing = F.col("value") == config.MISSING_TOKEN
     total = values.groupBy("column").agg(
         F.sum("old").alias("all_old"), F.sum("new").alias("all_new"),
