@@ -15,7 +15,7 @@ from stackwise.operators.sampling import fold_values
 from stackwise.plans import sqltext as Q
 from stackwise.plans.cleaning import cleaned_holdout, cleaned_reports, labelled_reports
 from stackwise.plans.metrics import _best_sql, _curve_sql
-from stackwise.session import new_output_dir
+from stackwise.session import new_output_dir, work_dir
 from stackwise.sources.run_files import save_fitted
 from stackwise.sources.tables import read_table
 
@@ -81,9 +81,10 @@ def target_encode_oof(spark: SparkSession, tables_dir: str, out_dir: str | None
     ``train``, the fold's train rows, each encoded by those of the other inner folds, so that no
     row's own label is in its encoding; and ``holdout``, the new reports encoded from all train rows.
     """
-    records = _fold_records(spark, tables_dir)
-    inner = E.inner_folds(records)
-    holdout = E.long_levels(_raw_levels(spark, tables_dir, "strike_holdout"), TE, [ID])
+    work_dir(spark)
+    inner = E.inner_folds(_fold_records(spark, tables_dir)).checkpoint()
+    records = inner.drop("inner")
+    holdout = E.long_levels(_raw_levels(spark, tables_dir, "strike_holdout").checkpoint(), TE, [ID])
     train, new = [], []
     for k in fold_values(records.select("fold")):
         train.append(E.encode_cross_fitted(inner, k, TE).withColumn("fold", F.lit(k)))
