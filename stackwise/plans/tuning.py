@@ -57,12 +57,12 @@ def early_stopping_curve(spark: SparkSession, tables_dir: str, profile: ML.Profi
         def work(row: dict, k=k, view=view, enc=enc, n_pos=n_pos, n_neg=n_neg):
             data = assemble(view, "native", setup.subsets[row["model_name"]], setup.fs, enc)
             wcol, wsum = ML.weight_column("ratio", n_pos, n_neg)
-            train = data.where(~F.col("_stop")).withColumn("weight", wcol)
+            train = ML.pack_rows(data.where(~F.col("_stop"))).withColumn("weight", wcol)
             est = ML.make_classifier({**row, "early_stop_rounds": None}, profile, wsum)
             model = est.fit(train)
             rounds = round_precisions(model, data)
             best = ML.best_round([-valid for _, valid in rounds], PATIENCE)
-            kept = model if best == len(rounds) else est.setMaxIter(best).fit(train)
+            kept = model if best == len(rounds) else ML.first_rounds(model, best)
             kept.write().save(os.path.join(out, row["model_name"], f"fold_{k}"))
             return [(row["model_name"], k, r, *both, best) for r, both in enumerate(rounds[: best + PATIENCE], start=1)]
 
