@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stackwise.llm.jaccard_join import keep_one_of_each
 from stackwise.llm.near_copies import group_near_copies
+from stackwise.llm.word_sets import prefix_names
 
 SCHEMA = "doc_id long, text string, n long, labels string"
 
@@ -67,3 +70,24 @@ def test_one_large_group_beside_another_text(spark):
 
 def test_no_documents(spark):
     assert group_near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_large_sets_meet_under_few_names():
+    """Two sets just similar enough share the names asked for, and large sets do not have more names than others."""
+    rng = np.random.default_rng(5)
+    for n in (150, 900, 5000):
+        for _ in range(20):
+            hashes = np.unique(rng.integers(0, 1 << 64, n + n // 9, dtype=np.uint64))
+            drawn = rng.permutation(len(hashes))
+            one, other = (np.sort(hashes[drawn[s]]) for s in (slice(0, n), slice(n // 9, None)))
+            (a, needed), (b, also_needed) = prefix_names(one, 0.8), prefix_names(other, 0.8)
+            assert max(len(a), len(b)) <= 200
+            assert len(np.intersect1d(a, b)) >= max(needed, also_needed)
+
+
+def test_documents_move_once_to_drop_copies(spark, tmp_path):
+    rows = [(k % 40, f"text {k % 40} of its own", 1, "x") for k in range(50)] + [(90, "text 3 OF its own", 1, "x"), (None, None, 1, "x")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents"))
+    kept = keep_one_of_each(spark.read.parquet(str(tmp_path / "documents")))
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == list(range(40))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
