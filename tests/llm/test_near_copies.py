@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stackwise.llm.jaccard_join import keep_one_of_each
-from stackwise.llm.near_copies import group_near_copies
+from stackwise.llm.near_copies import ORDERS, _with_company, group_near_copies
 from stackwise.llm.word_sets import prefix_names
 
 SCHEMA = "doc_id long, text string, n long, labels string"
@@ -68,6 +68,15 @@ def test_one_large_group_beside_another_text(spark):
     assert sorted(map(tuple, groups)) == [(0, 800), (900, 1)]
 
 
+def test_only_sets_with_company_are_searched(spark):
+    """Sets 1 and 2 share the regions of orders 3 and 31; set 3 is alone in every order."""
+    labels = {k: [100 * k + order for order in range(ORDERS)] for k in (1, 2, 3)}
+    for order in (3, 31):
+        labels[2][order] = labels[1][order]
+    found = _with_company(spark.createDataFrame(list(labels.items()), "id long, labels array<long>")).collect()
+    assert sorted((r.id, r.shared) for r in found) == [(1, 1 << 3 | 1 << 31), (2, 1 << 3 | 1 << 31)]
+
+
 def test_no_documents(spark):
     assert group_near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
 
