@@ -23,7 +23,7 @@ from stackwise.llm.language import UNDETERMINED, fit_language_model
 from stackwise.llm.mixing import fit_domain_model, mix_documents
 from stackwise.llm.queries import SHARDS, TARGETS, labelled_domains
 from stackwise.llm.sharding import shard_documents
-from stackwise.session import new_output_dir
+from stackwise.session import dropping_shuffles, new_output_dir
 from stackwise.sources.tables import read_table
 
 
@@ -76,7 +76,9 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     def step(docs: DataFrame, stage: tuple) -> DataFrame:
         name, function = stage
         written = new_output_dir(spark, name)
-        function(spark, docs, tables_dir).write.parquet(written)
+        result = function(spark, docs, tables_dir)
+        with dropping_shuffles(spark):
+            result.write.parquet(written)
         return spark.read.parquet(written)
 
     return reduce(step, STAGES, read_table(spark, tables_dir, "documents"))
